@@ -83,7 +83,9 @@ def top_branches_by_activity(history: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _delay_seconds() -> F.Column:
-    return F.timestamp_diff("SECOND", F.col("changed_at"), F.col("recorded_at"))
+    """Whole seconds from change to arrival, the fraction cut off."""
+    micros = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("recorded_at"))
+    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
 
 
 def late_history_rows(history: DataFrame) -> DataFrame:
