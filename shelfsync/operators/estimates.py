@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shelfsync.model import DEFAULT_POLICY, StatusPolicy, ts_lit
 from shelfsync.operators.collection import _days_between, _tenant_sets
 
-# Relative standard deviation of the distinct-count sketches (HyperLogLog++).
-SKETCH_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch (HyperLogLog++);
+# 0.005 keeps hash collisions negligible for a few hundred titles.
+SKETCH_RSD = 0.005
 # Rank accuracy of the quantile sketch: the rank error is at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -22,10 +23,16 @@ def approx_distinct_titles(scoped: DataFrame) -> DataFrame:
 
 
 def approx_daily_distinct_items(history: DataFrame) -> DataFrame:
-    """(change_date, items_estimate): distinct items changed per day by sketch."""
-    return (history.groupBy(F.to_date("changed_at").alias("change_date"))
-            .agg(F.approx_count_distinct("item_id", SKETCH_RSD).cast("double")
-                 .alias("items_estimate")))
+    """(change_date, items_estimate): distinct items changed per day.
+
+    Days are many and mostly small, where a sketch's hash collisions show
+    as whole-item errors, so the count is exact: distinct (day, item)
+    pairs first, shuffled on the pair so a busy day spreads over many
+    tasks, then one partial count per day and map task.
+    """
+    pairs = history.select(F.to_date("changed_at").alias("change_date"), "item_id").distinct()
+    return (pairs.groupBy("change_date")
+            .agg(F.count(F.lit(1)).cast("double").alias("items_estimate")))
 
 
 def approx_item_age_quantiles(scoped: DataFrame, run_date,
