@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfsync.model import Catalog, default_since
 from shelfsync.operators import (collection, estimates, feeds, history, holdings, identifiers,
                                  quality, scope)
-from shelfsync.plans import replay, sync
+from shelfsync.plans import custom, replay, sync
 from shelfsync.streaming import history as streams
 from shelfsync.session import scratch_path
 from shelfsync.sources import catalog as sources
@@ -447,3 +447,13 @@ def stream_terminal_transitions(spark: SparkSession, root: str) -> DataFrame:
                                           _scoped(spark, root), f"{base}/table",
                                           f"{base}/checkpoint")
     return streams.terminal_transitions(spark, f"{base}/table")
+
+
+# ---- replaceable feed query ------------------------------------------------------------
+
+def custom_feed_query(spark: SparkSession, root: str, tenant_id: int = 2) -> DataFrame:
+    """The shipped Spark SQL feed query for one tenant, exported as a CSV file."""
+    return custom.export_feed_query(spark, _catalog(spark, root),
+                                    custom.DEFAULT_QUERY.read_text(encoding="utf-8"),
+                                    tenant_id, SINCE, scratch_path(spark, "custom-feed"),
+                                    f"custom.{tenant_id}.{RUN_DATE:%Y%m%d}.csv")

@@ -56,9 +56,10 @@ def add_titles(inputs: FeedInputs) -> DataFrame:
     """(tenant_id, title_id) that the ADD feed reports, before identifiers."""
     policy, since = inputs.policy, inputs.since
     eligible = inputs.scoped.filter(is_eligible(policy))
-    fresh = broadcast_if_small(
-        eligible.filter(F.col("first_available_at") >= ts_lit(since))
-        .select("tenant_id", "title_id", "first_available_at"), MAX_RECENT_ROWS)
+    # The rollup is already hash-partitioned on (tenant, title), so only the
+    # few new copies move to meet it.
+    fresh = (eligible.filter(F.col("first_available_at") >= ts_lit(since))
+             .select("tenant_id", "title_id", "first_available_at"))
     new = (inputs.rollup.select("tenant_id", "title_id", "title_first_at")
            .join(fresh, ["tenant_id", "title_id"])
            .filter(F.col("first_available_at") == F.col("title_first_at"))

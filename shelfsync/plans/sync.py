@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfsync.functions.joins import broadcast_if_small
 from shelfsync.model import (DEFAULT_POLICY, Catalog, StatusPolicy, default_since,
                              run_stamp, to_datetime)
 from shelfsync.operators.feeds import ADD, DELETE, sync_feeds
@@ -145,12 +144,17 @@ def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_
     tenants = load_tenants(catalog.member_settings)
     if tenant_id is not None:
         tenants = tenants.filter(F.col("tenant_id") == F.lit(tenant_id))
-    tenants = broadcast_if_small(tenants, MAX_TENANTS)
-    names = file_names(tenants, run_date)
-    check_unique_file_names(names)
-    info = (names.join(tenants.select("tenant_id", "has_credentials", "remote_dir"),
-                       "tenant_id")
-            .orderBy("tenant_id", "operation").collect())
+    info = (file_names(tenants, run_date)
+            .join(tenants.select("tenant_id", "has_credentials", "remote_dir"), "tenant_id")
+            .orderBy("tenant_id", "operation").limit(MAX_TENANTS * 2 + 1).collect())
+    if len(info) > MAX_TENANTS * 2:
+        raise ValueError(f"more than {MAX_TENANTS} tenants in one run")
+    seen: dict[str, int] = {}
+    for r in info:
+        seen[r.file_name] = seen.get(r.file_name, 0) + 1
+    clashes = sorted(name for name, n in seen.items() if n > 1)
+    if clashes:
+        raise DuplicateFileName(", ".join(clashes[:5]))
     plan = [(i, r.tenant_id, r.operation) for i, r in enumerate(info)]
     plan_df = spark.createDataFrame(plan, "file_id int, tenant_id int, operation string")
     tenant_ids = sorted({r.tenant_id for r in info})

@@ -129,3 +129,13 @@ def test_duplicate_file_names_fail(spark, catalog, out_dir):
             sync.consortium_sync(spark, catalog, SINCE, RUN_DATE, out_dir)
     finally:
         catalog.member_settings = frame(spark, "member_settings", GOLDEN_SETTINGS)
+
+
+def test_replaceable_query_binds_parameters_and_exports(spark, catalog, out_dir):
+    from shelfsync.plans import custom
+    query = custom.DEFAULT_QUERY.read_text(encoding="utf-8")
+    rows = custom.export_feed_query(spark, catalog, query, 10, SINCE, out_dir, "north.csv")
+    assert sorted(r.OCLC_Number for r in rows.collect()) == \
+        sorted(f"(OCoLC){n}" for n in ADD_10)
+    text = (Path(out_dir) / "north.csv").read_bytes().decode()
+    assert text == "LSN,OCLC_Number\r\n" + "".join(f",(OCoLC){n}\r\n" for n in ADD_10)
