@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.model import Catalog, default_since
 from shelfsync.operators import (collection, estimates, feeds, history, holdings, identifiers,
-                                 quality, scope)
+                                 models, quality, scope)
 from shelfsync.plans import custom, replay, sync
 from shelfsync.streaming import history as streams
 from shelfsync.session import scratch_path
@@ -457,3 +457,16 @@ def custom_feed_query(spark: SparkSession, root: str, tenant_id: int = 2) -> Dat
                                     custom.DEFAULT_QUERY.read_text(encoding="utf-8"),
                                     tenant_id, SINCE, scratch_path(spark, "custom-feed"),
                                     f"custom.{tenant_id}.{RUN_DATE:%Y%m%d}.csv")
+
+
+# ---- outlooks ---------------------------------------------------------------------------
+
+def loss_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Risk that each active copy goes lost, missing or withdrawn within a year."""
+    return models.loss_risk_scores(_scoped(spark, root), _history(spark, root), RUN_DATE)
+
+
+def withdrawal_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly DELETE volume per member for the three months after the run."""
+    activity = models.monthly_deletion_activity(_scoped(spark, root), _history(spark, root))
+    return models.withdrawal_forecast(activity, dt.date(2024, 12, 1))
