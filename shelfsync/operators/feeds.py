@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +52,13 @@ class FeedInputs:
         self.scoped = scoped_items(catalog.item_records, catalog.org_units, tenant_ids)
         self.rollup = holding_rollup(self.scoped, since, self.deleted_id, policy)
 
+    def persist_rollup(self) -> None:
+        """Keep the rollup for reuse within one run; lost blocks are recomputed."""
+        self.rollup = self.rollup.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        self.rollup.unpersist()
+
 
 def add_titles(inputs: FeedInputs) -> DataFrame:
     """(tenant_id, title_id) that the ADD feed reports, before identifiers."""
@@ -108,9 +116,15 @@ def delete_feed(catalog: Catalog, since, tenant_ids=None,
 
 
 def sync_feeds(catalog: Catalog, since, tenant_ids=None,
-               policy: StatusPolicy = DEFAULT_POLICY) -> DataFrame:
-    """(tenant_id, operation, oclc_number): both feeds over one shared rollup."""
-    inputs = FeedInputs(catalog, since, tenant_ids, policy)
+               policy: StatusPolicy = DEFAULT_POLICY,
+               inputs: FeedInputs | None = None) -> DataFrame:
+    """(tenant_id, operation, oclc_number): both feeds over one shared rollup.
+
+    Pass ``inputs`` with a persisted rollup to aggregate the items once for
+    both feeds (each feed reads different columns of it, so without
+    persistence the planner builds it twice).
+    """
+    inputs = inputs or FeedInputs(catalog, since, tenant_ids, policy)
     return (add_feed_rows(inputs).withColumn("operation", F.lit(ADD))
             .unionByName(delete_feed_rows(inputs).withColumn("operation", F.lit(DELETE)))
             .select("tenant_id", "operation", "oclc_number"))

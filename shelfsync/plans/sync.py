@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.model import (DEFAULT_POLICY, Catalog, StatusPolicy, default_since,
                              run_stamp, to_datetime)
-from shelfsync.operators.feeds import ADD, DELETE, sync_feeds
+from shelfsync.operators.feeds import ADD, DELETE, FeedInputs, sync_feeds
 from shelfsync.session import scratch_path
 from shelfsync.sources.files import (STAGING_PREFIX, FileSystem,
                                      write_named_text_files)
@@ -160,8 +160,11 @@ def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_
     tenant_ids = sorted({r.tenant_id for r in info})
     lines_path = scratch_path(spark, "feed-lines")
     if plan:
-        feeds = sync_feeds(catalog, since, tenant_ids, policy)
+        inputs = FeedInputs(catalog, since, tenant_ids, policy)
+        inputs.persist_rollup()
+        feeds = sync_feeds(catalog, since, inputs=inputs)
         feed_lines(feeds, F.broadcast(plan_df)).write.parquet(lines_path)
+        inputs.release()
         lines = spark.read.parquet(lines_path)
         counts = {r.file_id: r.n - 1 for r in
                   lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
