@@ -92,46 +92,78 @@ def apply_feed_run(registered: DataFrame, adds: DataFrame, deletes: DataFrame,
     return upserted.join(deletes.select(*keys), keys, "left_anti")
 
 
+def feed_run_events(horizons: DataFrame, first, last, lookback_days: int = 2) -> DataFrame:
+    """(tenant_id, oclc_number, last_add, last_delete) over run dates first..last.
+
+    For each number, the last run date in the range whose ADD feed lists it
+    and the last whose DELETE feed lists it (null when none does). Applying
+    the runs in order leaves a number registered exactly when its last ADD
+    comes after its last DELETE, so these two dates carry the whole replay.
+    """
+    first_d, last_d = to_date(first), to_date(last)
+    last_run = _last_run_date(F.col("horizon"), last_d, lookback_days)
+    listed = horizons.withColumn("last_run", F.when(last_run >= date_lit(first_d), last_run))
+    return (listed.filter(F.col("last_run").isNotNull())
+            .groupBy("tenant_id", "oclc_number")
+            .agg(F.max(F.when(F.col("operation") == ADD, F.col("last_run"))).alias("last_add"),
+                 F.max(F.when(F.col("operation") == DELETE, F.col("last_run")))
+                 .alias("last_delete")))
+
+
+def fold_feed_runs(registered: DataFrame, events: DataFrame) -> DataFrame:
+    """The registered set after applying runs in date order, in one pass.
+
+    Equal to applying ``apply_feed_run`` date by date: a number touched by
+    the runs ends registered when its last ADD is later than its last
+    DELETE (a run listing it in both removes it), with ``added_on`` that
+    ADD's date; untouched numbers keep their row.
+    """
+    keys = ["tenant_id", "oclc_number"]
+    kept = registered.join(events.select(*keys), keys, "left_anti")
+    added = (events.filter(F.col("last_add").isNotNull()
+                           & (F.col("last_delete").isNull()
+                              | (F.col("last_add") > F.col("last_delete"))))
+             .select(*keys, F.col("last_add").alias("added_on")))
+    return kept.unionByName(added)
+
+
 def registered_holdings_merge(spark: SparkSession, catalog: Catalog, first, last,
                               store_dir: str, lookback_days: int = 2,
                               policy: StatusPolicy = DEFAULT_POLICY) -> DataFrame:
     """Maintain the registered set by applying each run date's feeds in order.
 
-    The store keeps one table version per applied run date
-    (``<store>/registered/run_date=...``) and a log of applied dates
-    (``<store>/applied``). Dates already in the log are skipped, so a rerun
-    over the same range changes nothing; each version is a written table,
-    so lineage never grows with the number of runs.
+    The store is a ledger: ``<store>/registered/through=<date>`` holds the set
+    after every run up to that date, and ``<store>/applied`` lists the
+    applied run dates. Dates already applied are skipped, so a rerun over
+    the same range changes nothing; the remaining dates (which must follow
+    the last applied one) are applied together by ``fold_feed_runs`` from
+    one pass over the catalog, and written as one new version.
     """
     store = store_dir.rstrip("/")
     first_d, last_d = to_date(first), to_date(last)
-    horizons_path = f"{store}/horizons/{first_d:%Y%m%d}-{last_d:%Y%m%d}"
-    feed_horizons(catalog, default_since(first_d, lookback_days),
-                  policy=policy).write.mode("ignore").parquet(horizons_path)
-    horizons = spark.read.parquet(horizons_path)
     applied_path = f"{store}/applied"
-    applied = set()
+    applied: set[dt.date] = set()
     if FileSystem(spark, store).exists(applied_path):
         applied = {r.run_date for r in spark.read.parquet(applied_path).collect()}
-    current = None
-    day = first_d
-    while day <= last_d:
-        if day not in applied:
-            since = default_since(day, lookback_days)
-            run = feeds_at(horizons, since)
-            base = current if current is not None else spark.createDataFrame([], REGISTERED_SCHEMA)
-            version = f"{store}/registered/run_date={day:%Y-%m-%d}"
-            apply_feed_run(base, run.filter(F.col("operation") == ADD),
-                           run.filter(F.col("operation") == DELETE), day) \
-                .write.mode("errorifexists").parquet(version)
-            spark.createDataFrame([(day,)], "run_date date").write.mode("append") \
-                .parquet(applied_path)
-            applied.add(day)
-            current = spark.read.parquet(version)
-        else:
-            current = spark.read.parquet(f"{store}/registered/run_date={day:%Y-%m-%d}")
-        day += dt.timedelta(days=1)
-    return current.select("tenant_id", "oclc_number", "added_on")
+    latest = max(applied) if applied else None
+
+    def version(day: dt.date) -> str:
+        return f"{store}/registered/through={day:%Y-%m-%d}"
+
+    days = [first_d + dt.timedelta(days=n) for n in range((last_d - first_d).days + 1)]
+    todo = [d for d in days if d not in applied]
+    if not todo:
+        return spark.read.parquet(version(latest)).select("tenant_id", "oclc_number", "added_on")
+    if latest is not None and todo[0] < latest:
+        raise ValueError(f"run date {todo[0]} comes before the applied {latest}")
+    current = (spark.read.parquet(version(latest)) if latest is not None
+               else spark.createDataFrame([], REGISTERED_SCHEMA))
+    horizons = feed_horizons(catalog, default_since(todo[0], lookback_days), policy=policy)
+    events = feed_run_events(horizons, todo[0], todo[-1], lookback_days)
+    fold_feed_runs(current, events).write.mode("errorifexists").parquet(version(todo[-1]))
+    spark.createDataFrame([(d,) for d in todo], "run_date date") \
+        .write.mode("append").parquet(applied_path)
+    return spark.read.parquet(version(todo[-1])).select("tenant_id", "oclc_number", "added_on")
 
 
 def holdings_drift(registered: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -67,3 +67,23 @@ def test_feed_delta_and_lookback(spark):
     for tenant in (10, 20, 30):
         assert by[(tenant, 2)][0] <= by[(tenant, 7)][0]
         assert by[(tenant, 2)][1] <= by[(tenant, 7)][1]
+
+
+def test_ledger_in_two_steps_equals_one_step_and_daily_application(spark, tmp_path):
+    catalog = golden_catalog(spark)
+    middle = dt.date(2024, 3, 11)
+    split_store = str(tmp_path / "split")
+    replay.registered_holdings_merge(spark, catalog, FIRST, middle, split_store)
+    two_steps = replay.registered_holdings_merge(spark, catalog, FIRST, LAST, split_store)
+    one_step = replay.registered_holdings_merge(spark, catalog, FIRST, LAST,
+                                                str(tmp_path / "whole"))
+    daily = spark.createDataFrame([], replay.REGISTERED_SCHEMA)
+    for day in _days():
+        run = feeds.sync_feeds(catalog, default_since(day))
+        daily = replay.apply_feed_run(daily, run.filter(F.col("operation") == "ADD"),
+                                      run.filter(F.col("operation") == "DELETE"), day)
+    expected = sorted(map(tuple, daily.collect()))
+    assert sorted(map(tuple, two_steps.collect())) == expected
+    assert sorted(map(tuple, one_step.collect())) == expected
+    applied = spark.read.parquet(str(tmp_path / "split" / "applied"))
+    assert sorted(r.run_date for r in applied.collect()) == list(_days())
