@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+# Size checks already made in this process, by plan hash and bound.
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The bound is checked with a job that stops after ``max_rows + 1`` rows.
-    A larger side is returned unchanged, so the planner falls back to a
-    shuffle join (and adaptive execution can still switch at run time).
+    The bound is checked with a job that stops after ``max_rows + 1`` rows;
+    the answer is kept for the same plan, so jobs sharing a dimension check
+    it once. A larger side is returned unchanged, so the planner falls back
+    to a shuffle join (and adaptive execution can still switch at run time).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = small
+    return F.broadcast(df) if small else df

@@ -37,23 +37,22 @@ class DuplicateFileName(ValueError):
     """Two enabled operations would write the same feed file."""
 
 
+def _operations(tenants: DataFrame) -> DataFrame:
+    """Each tenant row once per enabled operation, tenant columns carried along."""
+    ops = F.explode(F.array(
+        F.struct(F.lit(ADD).alias("operation"), F.col("add_collection_id").alias("collection_id")),
+        F.struct(F.lit(DELETE).alias("operation"),
+                 F.col("delete_collection_id").alias("collection_id")))).alias("op")
+    return (tenants.select("*", ops).select("*", "op.operation", "op.collection_id").drop("op")
+            .filter(present(F.col("collection_id"))))
+
+
 def tenant_operations(tenants: DataFrame) -> DataFrame:
     """(tenant_id, operation, collection_id) for each enabled feed."""
-    ops = tenants.select(
-        "tenant_id",
-        F.explode(F.array(
-            F.struct(F.lit(ADD).alias("operation"),
-                     F.col("add_collection_id").alias("collection_id")),
-            F.struct(F.lit(DELETE).alias("operation"),
-                     F.col("delete_collection_id").alias("collection_id")))).alias("op"))
-    return (ops.select("tenant_id", "op.operation", "op.collection_id")
-            .filter(present(F.col("collection_id"))))
+    return _operations(tenants).select("tenant_id", "operation", "collection_id")
 
 
-def file_names(tenants: DataFrame, run_date) -> DataFrame:
-    """(tenant_id, operation, file_name, destination_path) per enabled feed."""
-    ops = tenant_operations(tenants).join(
-        tenants.select("tenant_id", "filename_prefix", "remote_dir"), "tenant_id")
+def _with_file_names(ops: DataFrame, run_date) -> DataFrame:
     suffix = F.when(F.col("operation") == ADD, F.lit(FILE_SUFFIX[ADD])) \
         .otherwise(F.lit(FILE_SUFFIX[DELETE]))
     name = F.concat_ws(".", "collection_id", "filename_prefix", F.lit(run_stamp(run_date)),
@@ -61,8 +60,17 @@ def file_names(tenants: DataFrame, run_date) -> DataFrame:
     directory = F.col("remote_dir")
     destination = F.when(directory.isNotNull(), F.concat(
         directory, F.when(directory.endswith("/"), F.lit("")).otherwise(F.lit("/")), name))
-    return ops.select("tenant_id", "operation", name.alias("file_name"),
-                      destination.alias("destination_path"))
+    return ops.withColumn("file_name", name).withColumn("destination_path", destination)
+
+
+def file_names(tenants: DataFrame, run_date) -> DataFrame:
+    """(tenant_id, operation, file_name, destination_path) per enabled feed.
+
+    A projection of the tenant rows: no join, so planning a run's files
+    costs no shuffle beyond loading the tenants.
+    """
+    return _with_file_names(_operations(tenants), run_date).select(
+        "tenant_id", "operation", "file_name", "destination_path")
 
 
 def check_unique_file_names(names: DataFrame) -> None:
@@ -95,9 +103,10 @@ def delivery_status(deliver: bool = True) -> F.Column:
 def delivery_manifest(tenants: DataFrame, feeds: DataFrame, run_date,
                       deliver: bool = True) -> DataFrame:
     """The manifest rows of a run, computed without writing any file."""
-    return (file_names(tenants, run_date)
-            .join(feed_row_counts(tenants, feeds), ["tenant_id", "operation"])
-            .join(tenants.select("tenant_id", "has_credentials", "remote_dir"), "tenant_id")
+    counts = feeds.groupBy("tenant_id", "operation").agg(F.count(F.lit(1)).alias("n"))
+    return (_with_file_names(_operations(tenants), run_date)
+            .join(counts, ["tenant_id", "operation"], "left")
+            .withColumn("row_count", F.coalesce("n", F.lit(0)).cast("bigint"))
             .select("tenant_id", "operation", "file_name", "destination_path", "row_count",
                     delivery_status(deliver).alias("status")))
 
@@ -144,11 +153,13 @@ def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_
     tenants = load_tenants(catalog.member_settings)
     if tenant_id is not None:
         tenants = tenants.filter(F.col("tenant_id") == F.lit(tenant_id))
-    info = (file_names(tenants, run_date)
-            .join(tenants.select("tenant_id", "has_credentials", "remote_dir"), "tenant_id")
-            .orderBy("tenant_id", "operation").limit(MAX_TENANTS * 2 + 1).collect())
+    info = (_with_file_names(_operations(tenants), run_date)
+            .select("tenant_id", "operation", "file_name", "destination_path",
+                    "has_credentials", "remote_dir")
+            .limit(MAX_TENANTS * 2 + 1).collect())
     if len(info) > MAX_TENANTS * 2:
         raise ValueError(f"more than {MAX_TENANTS} tenants in one run")
+    info.sort(key=lambda r: (r.tenant_id, r.operation))
     seen: dict[str, int] = {}
     for r in info:
         seen[r.file_name] = seen.get(r.file_name, 0) + 1
