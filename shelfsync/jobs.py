@@ -103,7 +103,7 @@ def deleted_status_lookup(spark: SparkSession, root: str) -> DataFrame:
 def _rollup(spark: SparkSession, root: str, since=SINCE) -> DataFrame:
     statuses = sources.read_table(spark, root, "record_statuses")
     return holdings.title_holding_rollup(_scoped(spark, root), since,
-                                         holdings.deleted_status_id(statuses))
+                                         holdings.deleted_status_column(statuses))
 
 
 def title_holding_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shelfsync.functions.identifiers import format_number
 from shelfsync.functions.joins import broadcast_if_small
 from shelfsync.model import DEFAULT_POLICY, Catalog, StatusPolicy, ts_lit
-from shelfsync.operators.holdings import (deleted_status_id, delete_candidates,
+from shelfsync.operators.holdings import (deleted_status_column, delete_candidates,
                                           holding_rollup, is_eligible, lost_exit,
                                           recently_lost_items)
 from shelfsync.operators.identifiers import canonical_identifier, normalize_identifiers
@@ -48,7 +48,7 @@ class FeedInputs:
         self.catalog = catalog
         self.since = since
         self.policy = policy
-        self.deleted_id = deleted_status_id(catalog.record_statuses, policy)
+        self.deleted_id = deleted_status_column(catalog.record_statuses, policy)
         self.scoped = scoped_items(catalog.item_records, catalog.org_units, tenant_ids)
         self.rollup = holding_rollup(self.scoped, since, self.deleted_id, policy)
 

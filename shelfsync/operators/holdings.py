@@ -30,6 +30,17 @@ def deleted_status_id(record_statuses: DataFrame,
     return rows[0][0] if rows else None
 
 
+def deleted_status_column(record_statuses: DataFrame,
+                          policy: StatusPolicy = DEFAULT_POLICY) -> Column:
+    """The same lookup as a lazy scalar subquery, evaluated once per query.
+
+    Null when no status has the name; the query fails when several do.
+    """
+    return (record_statuses
+            .filter(F.upper(F.col("name")) == policy.deleted_status_name.upper())
+            .select("record_status_id").scalar())
+
+
 def deleted_status_lookup(spark, record_statuses: DataFrame,
                           policy: StatusPolicy = DEFAULT_POLICY) -> DataFrame:
     """One row: ``deleted_status_id``, null when no status has that name."""
@@ -43,11 +54,12 @@ def mark_terminal(items: DataFrame, policy: StatusPolicy = DEFAULT_POLICY) -> Da
                         policy.is_terminal(F.col("item_status_id")).alias("is_terminal"))
 
 
-def _int_lit(value: int | None) -> Column:
-    return F.lit(value).cast("int")
+def _int_lit(value: int | Column | None) -> Column:
+    return value if isinstance(value, Column) else F.lit(value).cast("int")
 
 
-def holding_rollup(scoped: DataFrame, since: dt.datetime | str, deleted_id: int | None,
+def holding_rollup(scoped: DataFrame, since: dt.datetime | str,
+                   deleted_id: int | Column | None,
                    policy: StatusPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per (tenant_id, title_id): everything both feeds need from the items.
 
@@ -56,7 +68,8 @@ def holding_rollup(scoped: DataFrame, since: dt.datetime | str, deleted_id: int
     one row per map partition. Columns: ``title_first_at`` (earliest
     availability, any item), ``active``, ``deleted_in_period``,
     ``terminal``, ``total`` and ``last_deleted_at`` (latest deletion time,
-    used by the since-free form of the DELETE feed).
+    used by the since-free form of the DELETE feed). ``deleted_id`` is the
+    deleted record status, as a value or a scalar-subquery column.
     """
     status, record = F.col("item_status_id"), F.col("record_status_id")
     terminal = policy.is_terminal(status)
@@ -73,7 +86,7 @@ def holding_rollup(scoped: DataFrame, since: dt.datetime | str, deleted_id: int
     ))
 
 
-def title_holding_rollup(scoped: DataFrame, since, deleted_id: int | None,
+def title_holding_rollup(scoped: DataFrame, since, deleted_id: int | Column | None,
                          policy: StatusPolicy = DEFAULT_POLICY) -> DataFrame:
     return holding_rollup(scoped, since, deleted_id, policy).select(
         "tenant_id", "title_id", "active", "deleted_in_period", "terminal", "total")
