@@ -17,8 +17,10 @@ OCLC_PREFIX = "(OCoLC)"
 
 # The prefix in any ASCII case, at the very start of the value.
 _PREFIX_RE = r"^\([Oo][Cc][Oo][Ll][Cc]\)"
-# Prefix, space padding, optional sign and digits, space padding, end of text.
-_NUMBER_RE = _PREFIX_RE + r" *([+-]?[0-9]+) *\z"
+# The prefix exactly as written in the canonical form.
+_EXACT_PREFIX_RE = r"^\(OCoLC\)"
+# After the prefix: space padding, optional sign and digits, space padding, end of text.
+_DIGITS_RE = r" *([+-]?[0-9]+) *\z"
 
 
 def has_prefix(value: Column) -> Column:
@@ -26,9 +28,14 @@ def has_prefix(value: Column) -> Column:
     return F.coalesce(value.rlike(_PREFIX_RE), F.lit(False))
 
 
-def parse_number(value: Column) -> Column:
-    """The number a control number spells, or null when it is malformed."""
-    digits = F.regexp_extract(value, _NUMBER_RE, 1)
+def parse_number(value: Column, case_sensitive: bool = False) -> Column:
+    """The number a control number spells, or null when it is malformed.
+
+    With ``case_sensitive`` the prefix must be written exactly as the
+    canonical one, for catalogs whose text comparison respects case.
+    """
+    prefix = _EXACT_PREFIX_RE if case_sensitive else _PREFIX_RE
+    digits = F.regexp_extract(value, prefix + _DIGITS_RE, 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 

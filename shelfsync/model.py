@@ -33,6 +33,9 @@ class StatusPolicy:
     deleted_record_status: int = 4
     # Item status of a checked-out copy.
     checked_out_status: int = 2
+    # Whether the ADD feed accepts only the exact prefix spelling '(OCoLC)'
+    # (a case-sensitive catalog); the DELETE feed always ignores case.
+    add_prefix_case_sensitive: bool = False
 
     def is_terminal(self, status: Column) -> Column:
         """True for a terminal status, false otherwise, including null."""

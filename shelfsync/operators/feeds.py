@@ -90,7 +90,8 @@ def _feed_rows(titles: DataFrame, numbers: DataFrame) -> DataFrame:
 def add_feed_rows(inputs: FeedInputs) -> DataFrame:
     """(tenant_id, oclc_number) of the ADD feed."""
     return _feed_rows(add_titles(inputs),
-                      canonical_identifier(inputs.catalog.bib_control_numbers))
+                      canonical_identifier(inputs.catalog.bib_control_numbers,
+                                           inputs.policy.add_prefix_case_sensitive))
 
 
 def delete_feed_rows(inputs: FeedInputs) -> DataFrame:
@@ -184,7 +185,7 @@ def feed_horizons(catalog: Catalog, earliest_since, tenant_ids=None,
                 .withColumn("operation", F.lit(operation)))
 
     ids = catalog.bib_control_numbers
-    return (rows(add_titles_h, canonical_identifier(ids), ADD)
+    return (rows(add_titles_h, canonical_identifier(ids, policy.add_prefix_case_sensitive), ADD)
             .unionByName(rows(del_titles_h, normalize_identifiers(ids), DELETE))
             .select("tenant_id", "operation", "oclc_number", "horizon"))
 

@@ -20,10 +20,11 @@ def normalize_identifiers(control_numbers: DataFrame) -> DataFrame:
             .distinct())
 
 
-def canonical_identifier(control_numbers: DataFrame) -> DataFrame:
+def canonical_identifier(control_numbers: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """(title_id, number): the numerically smallest valid number per title."""
     return (control_numbers
-            .select("title_id", parse_number(F.col("control_number")).alias("number"))
+            .select("title_id",
+                    parse_number(F.col("control_number"), case_sensitive).alias("number"))
             .filter(F.col("number").isNotNull() & F.col("title_id").isNotNull())
             .groupBy("title_id").agg(F.min("number").alias("number")))
 

@@ -139,3 +139,11 @@ def test_replaceable_query_binds_parameters_and_exports(spark, catalog, out_dir)
         sorted(f"(OCoLC){n}" for n in ADD_10)
     text = (Path(out_dir) / "north.csv").read_bytes().decode()
     assert text == "LSN,OCLC_Number\r\n" + "".join(f",(OCoLC){n}\r\n" for n in ADD_10)
+
+
+def test_case_sensitive_add_prefix(spark, catalog):
+    from shelfsync.model import StatusPolicy
+    strict = StatusPolicy(add_prefix_case_sensitive=True)
+    got = feeds.add_feed(catalog, SINCE, policy=strict)
+    assert numbers(got, 10) == sorted(n for n in ADD_10 if n != "106")
+    assert numbers(feeds.delete_feed(catalog, SINCE, policy=strict), 10) == sorted(DELETE_10)
