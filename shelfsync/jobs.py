@@ -470,3 +470,15 @@ def withdrawal_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Monthly DELETE volume per member for the three months after the run."""
     activity = models.monthly_deletion_activity(_scoped(spark, root), _history(spark, root))
     return models.withdrawal_forecast(activity, dt.date(2024, 12, 1))
+
+
+# ---- feed risks and the since-free feed form -----------------------------------------
+
+def delete_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """DELETE rows whose number another actively held title also carries."""
+    return feeds.delete_conflicts(_catalog(spark, root), SINCE)
+
+
+def feed_horizons(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed row, the latest since at which it is listed (exact from 2024-12-01)."""
+    return feeds.feed_horizons(_catalog(spark, root), dt.datetime(2024, 12, 1))

@@ -194,3 +194,21 @@ def feeds_at(horizons: DataFrame, since) -> DataFrame:
     """(tenant_id, operation, oclc_number) of the feeds computed at ``since``."""
     return (horizons.filter(F.col("horizon") >= ts_lit(since))
             .select("tenant_id", "operation", "oclc_number"))
+
+
+def delete_conflicts(catalog: Catalog, since, policy: StatusPolicy = DEFAULT_POLICY) -> DataFrame:
+    """(tenant_id, oclc_number, held_titles): DELETE rows that hit held titles.
+
+    Feeds are decided per title, so a number shared by a withdrawn title and
+    a title the member still holds actively is sent for deletion anyway,
+    and the shared catalog drops a holding that is real. ``held_titles``
+    counts the member's actively held titles that carry the number.
+    """
+    inputs = FeedInputs(catalog, since, None, policy)
+    held = (inputs.rollup.filter(F.col("active") > 0).select("tenant_id", "title_id")
+            .join(normalize_identifiers(catalog.bib_control_numbers), "title_id")
+            .select("tenant_id", format_number(F.col("number")).alias("oclc_number"),
+                    "title_id"))
+    return (delete_feed_rows(inputs).join(held, ["tenant_id", "oclc_number"])
+            .groupBy("tenant_id", "oclc_number")
+            .agg(F.count_distinct("title_id").alias("held_titles")))
