@@ -13,6 +13,30 @@ MAX_BROADCAST_ROWS = 2_000_000
 _CHECKED: dict[tuple[int, int], bool] = {}
 
 
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (checked once per plan)."""
+    key = (df.semanticHash(), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = small
+    return small
+
+
+def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str,
+                     max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``df`` whose ``key`` occurs in ``keys``, filtered before any shuffle.
+
+    When the key set is small it is broadcast and ``df`` is filtered where
+    it is scanned, so only matching rows reach later shuffles. A large key
+    set leaves ``df`` unchanged; the later join does the filtering.
+    """
+    wanted = keys.select(key).distinct()
+    if is_small(wanted, max_rows):
+        return df.join(F.broadcast(wanted), key, "left_semi")
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
@@ -21,9 +45,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     it once. A larger side is returned unchanged, so the planner falls back
     to a shuffle join (and adaptive execution can still switch at run time).
     """
-    key = (df.semanticHash(), max_rows)
-    small = _CHECKED.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _CHECKED[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if is_small(df, max_rows) else df

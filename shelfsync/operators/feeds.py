@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions.identifiers import format_number
-from shelfsync.functions.joins import broadcast_if_small
+from shelfsync.functions.joins import broadcast_if_small, restrict_to_keys
 from shelfsync.model import DEFAULT_POLICY, Catalog, StatusPolicy, ts_lit
 from shelfsync.operators.holdings import (deleted_status_column, delete_candidates,
                                           holding_rollup, is_eligible, lost_exit,
@@ -76,9 +76,10 @@ def add_titles(inputs: FeedInputs) -> DataFrame:
                               MAX_RECENT_ROWS)
     recovered = (eligible.filter(F.col("item_status_id").isin(list(policy.circulating)))
                  .join(lost, "item_id", "left_semi").select("tenant_id", "title_id"))
-    titles = inputs.catalog.bib_records.select("title_id")
-    return (new.unionByName(recovered).distinct()
-            .join(titles, "title_id", "left_semi").select("tenant_id", "title_id"))
+    candidates = new.unionByName(recovered).distinct().checkpoint()
+    titles = restrict_to_keys(inputs.catalog.bib_records.select("title_id"), candidates,
+                              "title_id", MAX_RECENT_ROWS)
+    return candidates.join(titles, "title_id", "left_semi").select("tenant_id", "title_id")
 
 
 def _feed_rows(titles: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -88,16 +89,25 @@ def _feed_rows(titles: DataFrame, numbers: DataFrame) -> DataFrame:
 
 
 def add_feed_rows(inputs: FeedInputs) -> DataFrame:
-    """(tenant_id, oclc_number) of the ADD feed."""
-    return _feed_rows(add_titles(inputs),
-                      canonical_identifier(inputs.catalog.bib_control_numbers,
-                                           inputs.policy.add_prefix_case_sensitive))
+    """(tenant_id, oclc_number) of the ADD feed.
+
+    Only the control numbers of candidate titles are parsed and aggregated:
+    a daily run's candidates are few, so the identifier table is filtered
+    where it is scanned instead of being aggregated whole.
+    """
+    titles = add_titles(inputs)
+    numbers = restrict_to_keys(inputs.catalog.bib_control_numbers, titles, "title_id",
+                               MAX_RECENT_ROWS)
+    return _feed_rows(titles, canonical_identifier(numbers,
+                                                   inputs.policy.add_prefix_case_sensitive))
 
 
 def delete_feed_rows(inputs: FeedInputs) -> DataFrame:
-    """(tenant_id, oclc_number) of the DELETE feed."""
-    return _feed_rows(delete_candidates(inputs.rollup),
-                      normalize_identifiers(inputs.catalog.bib_control_numbers))
+    """(tenant_id, oclc_number) of the DELETE feed, numbers filtered as for ADD."""
+    titles = delete_candidates(inputs.rollup).checkpoint()
+    numbers = restrict_to_keys(inputs.catalog.bib_control_numbers, titles, "title_id",
+                               MAX_RECENT_ROWS)
+    return _feed_rows(titles, normalize_identifiers(numbers))
 
 
 def _with_lsn(rows: DataFrame) -> DataFrame:
