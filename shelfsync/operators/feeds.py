@@ -64,13 +64,12 @@ def add_titles(inputs: FeedInputs) -> DataFrame:
     """(tenant_id, title_id) that the ADD feed reports, before identifiers."""
     policy, since = inputs.policy, inputs.since
     eligible = inputs.scoped.filter(is_eligible(policy))
-    # The rollup is already hash-partitioned on (tenant, title), so only the
-    # few new copies move to meet it.
-    fresh = (eligible.filter(F.col("first_available_at") >= ts_lit(since))
-             .select("tenant_id", "title_id", "first_available_at"))
-    new = (inputs.rollup.select("tenant_id", "title_id", "title_first_at")
-           .join(fresh, ["tenant_id", "title_id"])
-           .filter(F.col("first_available_at") == F.col("title_first_at"))
+    # Some eligible copy is the title's first copy exactly when the earliest
+    # eligible availability equals the earliest over all copies, so the new
+    # titles come straight from the rollup, with no join back to the items.
+    new = (inputs.rollup
+           .filter((F.col("eligible_first_at") == F.col("title_first_at"))
+                   & (F.col("title_first_at") >= ts_lit(since)))
            .select("tenant_id", "title_id"))
     lost = broadcast_if_small(recently_lost_items(inputs.catalog.item_history, since, policy),
                               MAX_RECENT_ROWS)
@@ -163,20 +162,17 @@ def feed_horizons(catalog: Catalog, earliest_since, tenant_ids=None,
     """
     inputs = FeedInputs(catalog, FOREVER, tenant_ids, policy)
     eligible = inputs.scoped.filter(is_eligible(policy))
-    last_lost = (catalog.item_history
-                 .filter(lost_exit(policy) & (F.col("changed_at") >= ts_lit(earliest_since)))
-                 .groupBy("item_id").agg(F.max("changed_at").alias("last_lost_at")))
-    circulating = F.col("item_status_id").isin(list(policy.circulating))
-    item_horizon = F.greatest(
-        F.when(F.col("first_available_at") == F.col("title_first_at"),
-               F.col("first_available_at")),
-        F.when(circulating, F.col("last_lost_at")))
-    add_titles_h = (eligible
-                    .join(inputs.rollup.select("tenant_id", "title_id", "title_first_at"),
-                          ["tenant_id", "title_id"])
-                    .join(last_lost, "item_id", "left")
-                    .select("tenant_id", "title_id", item_horizon.alias("horizon"))
-                    .filter(F.col("horizon").isNotNull())
+    last_lost = broadcast_if_small(
+        catalog.item_history
+        .filter(lost_exit(policy) & (F.col("changed_at") >= ts_lit(earliest_since)))
+        .groupBy("item_id").agg(F.max("changed_at").alias("last_lost_at")), MAX_RECENT_ROWS)
+    new_h = (inputs.rollup
+             .filter(F.col("eligible_first_at") == F.col("title_first_at"))
+             .select("tenant_id", "title_id", F.col("title_first_at").alias("horizon")))
+    recovered_h = (eligible.filter(F.col("item_status_id").isin(list(policy.circulating)))
+                   .join(last_lost, "item_id")
+                   .select("tenant_id", "title_id", F.col("last_lost_at").alias("horizon")))
+    add_titles_h = (new_h.unionByName(recovered_h)
                     .groupBy("tenant_id", "title_id").agg(F.max("horizon").alias("horizon"))
                     .join(catalog.bib_records.select("title_id"), "title_id", "left_semi"))
     del_horizon = F.when(

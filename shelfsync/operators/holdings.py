@@ -66,7 +66,8 @@ def holding_rollup(scoped: DataFrame, since: dt.datetime | str,
     One aggregation over all of a tenant's items, with partial aggregation
     before the shuffle, so a title with a huge number of copies reduces to
     one row per map partition. Columns: ``title_first_at`` (earliest
-    availability, any item), ``active``, ``deleted_in_period``,
+    availability, any item), ``eligible_first_at`` (earliest among copies
+    that may drive an ADD), ``active``, ``deleted_in_period``,
     ``terminal``, ``total`` and ``last_deleted_at`` (latest deletion time,
     used by the since-free form of the DELETE feed). ``deleted_id`` is the
     deleted record status, as a value or a scalar-subquery column.
@@ -76,6 +77,8 @@ def holding_rollup(scoped: DataFrame, since: dt.datetime | str,
     deleted = record == _int_lit(deleted_id)
     return (scoped.groupBy("tenant_id", "title_id").agg(
         F.min("first_available_at").alias("title_first_at"),
+        F.min(F.when(is_eligible(policy), F.col("first_available_at")))
+        .alias("eligible_first_at"),
         F.count_if(record.isNotNull() & (record != _int_lit(deleted_id)) & ~terminal)
         .alias("active"),
         F.count_if(deleted & (F.col("record_status_at") >= ts_lit(since)))
