@@ -10,15 +10,23 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings a job of this library expects; a cluster's own settings win.
 DEFAULT_CONF = {
+    # Adaptive execution: coalesce small shuffle partitions, split skewed
+    # join partitions, switch joins once real sizes are known.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Larger input splits keep the task count of a very large scan manageable.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Checkpoint files of DataFrames no longer referenced are removed by Spark.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,7 +40,8 @@ def build_session(app_name: str = "shelfsync", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    conf = dict(DEFAULT_CONF)
+    preset = SparkConf()
+    conf = {k: v for k, v in DEFAULT_CONF.items() if not preset.contains(k)}
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})

@@ -70,3 +70,23 @@ def test_windows_and_recoveries_match_batch(spark, arrivals, tmp_path):
     expected_r = lost.groupBy("item_id").agg(F.min("changed_at"), F.count(F.lit(1)))
     assert sorted(map(tuple, streams.recovery_events(spark, r_table).collect())) == \
         sorted(map(tuple, expected_r.collect()))
+
+
+def test_terminal_transitions_match_batch(spark, sf001, arrivals, tmp_path):
+    from shelfsync import jobs
+    rows, source = arrivals
+    table, ckpt, inbox = str(tmp_path / "t"), str(tmp_path / "c"), str(tmp_path / "in")
+    scoped = jobs._scoped(spark, sf001)
+    for slots in ([1, 2, 3], [1, 2, 3, 4, 5, 6]):
+        streams.maintain_terminal_transitions(_stream(spark, source, slots, inbox), scoped,
+                                              table, ckpt)
+    terminal = [7, 8, 9, 10, 11, 16, 20, 21]
+    entering = (F.col("new_item_status_id").isin(terminal)
+                & ~F.coalesce(F.col("old_item_status_id").isin(terminal), F.lit(False)))
+    expected = (batch.dedupe_history(rows).filter(entering)
+                .join(scoped.select("item_id", "tenant_id"), "item_id")
+                .groupBy("tenant_id", F.to_date("changed_at").alias("day"))
+                .agg(F.count(F.lit(1)).alias("transitions"),
+                     F.count_distinct("item_id").alias("items")))
+    assert sorted(map(tuple, streams.terminal_transitions(spark, table).collect())) == \
+        sorted(map(tuple, expected.collect()))
