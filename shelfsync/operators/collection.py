@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfsync.functions.aggregates import distinct_counts
 from shelfsync.functions.identifiers import format_number
 from shelfsync.model import DEFAULT_POLICY, StatusPolicy, ts_lit
 from shelfsync.operators.identifiers import canonical_identifier, normalize_identifiers
@@ -98,13 +99,17 @@ def unique_holdings(scoped: DataFrame, titles: DataFrame,
 
 def collection_profile(scoped: DataFrame, policy: StatusPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per (tenant_id, material_type_id): items, active, loans, deleted, titles."""
-    return (scoped.groupBy("tenant_id", "material_type_id").agg(
+    keys = ["tenant_id", "material_type_id"]
+    counts = scoped.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("item_count"),
         F.count_if(_active(policy)).alias("active_count"),
         F.count_if(F.col("is_ill") == F.lit(True)).alias("ill_count"),
         F.count_if(F.col("record_status_id") == F.lit(policy.deleted_record_status))
-        .alias("deleted_count"),
-        F.count_distinct("title_id").alias("title_count")))
+        .alias("deleted_count"))
+    titles = distinct_counts(scoped, keys, "title_id", "title_count")
+    return (counts.join(titles, [counts[k].eqNullSafe(titles[k]) for k in keys], "left")
+            .select(*[counts[k] for k in keys], "item_count", "active_count", "ill_count",
+                    "deleted_count", F.coalesce("title_count", F.lit(0)).alias("title_count")))
 
 
 def top_titles_by_copies(scoped: DataFrame, k: int = 10,
@@ -129,10 +134,12 @@ def withdrawals_by_month(scoped: DataFrame, policy: StatusPolicy = DEFAULT_POLIC
     """(tenant_id, month, deleted_items, deleted_titles) by deletion month."""
     deleted = scoped.filter((F.col("record_status_id") == F.lit(policy.deleted_record_status))
                             & F.col("record_status_at").isNotNull())
-    return (deleted.groupBy("tenant_id",
-                            F.trunc(F.to_date("record_status_at"), "month").alias("month"))
-            .agg(F.count(F.lit(1)).alias("deleted_items"),
-                 F.count_distinct("title_id").alias("deleted_titles")))
+    month = F.trunc(F.to_date("record_status_at"), "month").alias("month")
+    items = deleted.groupBy("tenant_id", month).agg(F.count(F.lit(1)).alias("deleted_items"))
+    titles = distinct_counts(deleted, ["tenant_id", month], "title_id", "deleted_titles")
+    return (items.join(titles, ["tenant_id", "month"], "left")
+            .select("tenant_id", "month", "deleted_items",
+                    F.coalesce("deleted_titles", F.lit(0)).alias("deleted_titles")))
 
 
 def item_lifecycle_durations(scoped: DataFrame,

@@ -28,10 +28,15 @@ def _month(col: str) -> F.Column:
 
 
 def status_transition_counts(history: DataFrame) -> DataFrame:
-    """(month, old_item_status_id, new_item_status_id, transitions)."""
-    return (history.groupBy(_month("changed_at").alias("month"), "old_item_status_id",
-                            "new_item_status_id")
-            .agg(F.count_distinct("history_id").alias("transitions")))
+    """(month, old_item_status_id, new_item_status_id, transitions).
+
+    Entries are deduplicated on their id first (a balanced shuffle), then
+    counted with partial counts, so a common transition is no hot spot.
+    """
+    return (dedupe_history(history)
+            .groupBy(_month("changed_at").alias("month"), "old_item_status_id",
+                     "new_item_status_id")
+            .agg(F.count(F.lit(1)).alias("transitions")))
 
 
 def _latest(history: DataFrame) -> DataFrame:
@@ -71,11 +76,14 @@ def lost_recovery_cycles(history: DataFrame, policy: StatusPolicy = DEFAULT_POLI
 def top_branches_by_activity(history: DataFrame, k: int = 5) -> DataFrame:
     """(month, rank, branch_id, changes): the k busiest locations per month.
 
-    The rank filter lets Spark keep only k rows per month on each map task
+    Entries are deduplicated on their id before counting, so a busy
+    location is counted with partial counts rather than in one task. The
+    rank filter lets Spark keep only k rows per month on each map task
     before the shuffle (a partial window group limit).
     """
-    counts = (history.groupBy(_month("changed_at").alias("month"), "branch_id")
-              .agg(F.count_distinct("history_id").alias("changes")))
+    counts = (dedupe_history(history)
+              .groupBy(_month("changed_at").alias("month"), "branch_id")
+              .agg(F.count(F.lit(1)).alias("changes")))
     order = Window.partitionBy("month").orderBy(F.col("changes").desc(), F.col("branch_id"))
     return (counts.withColumn("rank", F.row_number().over(order))
             .filter(F.col("rank") <= k)

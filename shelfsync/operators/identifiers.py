@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.functions.aggregates import distinct_counts
 from shelfsync.functions.identifiers import has_prefix, parse_number
 
 
@@ -44,10 +45,12 @@ def identifier_format_profile(control_numbers: DataFrame) -> DataFrame:
                     .when(parse_number(value).isNotNull(), F.lit("valid"))
                     .when(has_prefix(value), F.lit("invalid_prefixed"))
                     .otherwise(F.lit("other")))
-    return (control_numbers.select(format_class.alias("format_class"), "title_id")
-            .groupBy("format_class")
-            .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.count_distinct("title_id").alias("title_count")))
+    classified = control_numbers.select(format_class.alias("format_class"), "title_id")
+    rows = classified.groupBy("format_class").agg(F.count(F.lit(1)).alias("row_count"))
+    titles = distinct_counts(classified, ["format_class"], "title_id", "title_count")
+    return (rows.join(titles, "format_class", "left")
+            .select("format_class", "row_count",
+                    F.coalesce("title_count", F.lit(0)).alias("title_count")))
 
 
 def shared_identifiers(control_numbers: DataFrame) -> DataFrame:
@@ -72,10 +75,10 @@ def identifier_spelling_variants(control_numbers: DataFrame) -> DataFrame:
              .select("title_id", "control_number",
                      parse_number(F.col("control_number")).alias("number"))
              .filter(F.col("number").isNotNull()))
-    return (valid.groupBy("number")
-            .agg(F.count_distinct("control_number").alias("spelling_count"),
-                 F.count_distinct("title_id").alias("title_count"))
-            .filter(F.col("spelling_count") >= 2))
+    spellings = distinct_counts(valid, ["number"], "control_number", "spelling_count")
+    titles = distinct_counts(valid, ["number"], "title_id", "title_count")
+    return (spellings.filter(F.col("spelling_count") >= 2)
+            .join(titles, "number").select("number", "spelling_count", "title_count"))
 
 
 def bib_clusters(control_numbers: DataFrame) -> DataFrame:
