@@ -197,19 +197,25 @@ def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_
         manifest_rows.append((r.tenant_id, r.operation, r.file_name, r.destination_path,
                               row_count, status))
     manifest = spark.createDataFrame(manifest_rows, MANIFEST_SCHEMA)
-    _write_manifest(spark, manifest, out, manifest_file_name(run_date, tenant_id))
+    if manifest_rows:
+        # With no enabled feed (no valid tenant, or an unknown one) nothing
+        # is written at all.
+        _write_manifest(spark, manifest_rows, out, manifest_file_name(run_date, tenant_id))
     named = lines.join(F.broadcast(spark.createDataFrame(
         [(i, r.file_name) for i, r in enumerate(info)], "file_id int, file_name string")),
         "file_id").select("file_name", F.col("line_no").cast("int"), "line")
     return SyncResult(manifest, named, f"{out}/{manifest_file_name(run_date, tenant_id)}")
 
 
-def _write_manifest(spark: SparkSession, manifest: DataFrame, out_dir: str, name: str) -> None:
-    rows = [json.dumps(r.asDict(), ensure_ascii=False) for r in manifest.collect()]
-    lines = spark.createDataFrame([(0, n + 1, text) for n, text in enumerate(rows)] or [],
+MANIFEST_FIELDS = ["tenant_id", "operation", "file_name", "destination_path", "row_count",
+                   "status"]
+
+
+def _write_manifest(spark: SparkSession, rows: list[tuple], out_dir: str, name: str) -> None:
+    """One JSON object per manifest row, written last and moved into place whole."""
+    texts = [json.dumps(dict(zip(MANIFEST_FIELDS, row)), ensure_ascii=False) for row in rows]
+    lines = spark.createDataFrame([(0, n + 1, text) for n, text in enumerate(texts)],
                                   "file_id int, line_no int, line string")
-    if not rows:
-        lines = spark.createDataFrame([(0, 0, "")], "file_id int, line_no int, line string")
     write_named_text_files(spark, lines, {0: name}, out_dir)
 
 

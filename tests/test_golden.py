@@ -115,8 +115,8 @@ def test_initial_sync_is_one_tenant_of_the_run(spark, catalog, tmp_path):
         assert all(r.tenant_id == tenant for r in rows)
         parts += rows
     assert sorted(map(tuple, parts)) == sorted(map(tuple, whole.manifest.collect()))
-    assert not (tmp_path / "t99").exists() or not [
-        p for p in (tmp_path / "t99").iterdir() if p.name.endswith(".csv")]
+    for unknown in ("t40", "t99"):
+        assert not (tmp_path / unknown).exists() or not list((tmp_path / unknown).iterdir())
 
 
 def test_duplicate_file_names_fail(spark, catalog, out_dir):
