@@ -74,3 +74,15 @@ def test_all_jobs_run_on_odd_tables(spark, data_root):
                  "catalog_integrity_report", "bib_clusters", "duplicate_title_candidates",
                  "org_descendants", "status_history_mismatch"):
         getattr(jobs, name)(spark, str(odd)).collect()
+
+
+def test_one_reject_row_per_id_and_prefix(spark):
+    # Invented entries: same id and prefix, rejected for different reasons.
+    rows = [dict(organization_id="5", organization_name=None, filename_prefix="p"),
+            dict(organization_id="5", organization_name="N", filename_prefix="p",
+                 sftp_username="a"),
+            dict(organization_id="5", organization_name="N", filename_prefix="p",
+                 sftp_username="b")]
+    rejected = rejected_settings(frame(spark, "member_settings", rows)).collect()
+    assert [(r.kind, r.key, r.value) for r in rejected] == [("tenant", "5", "p")]
+    assert load_tenants(frame(spark, "member_settings", rows)).count() == 0
