@@ -503,7 +503,8 @@ def stream_recovery_events(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "recovery-events")
     streams.maintain_recovery_events(streams.history_stream(spark, _stream_source(root)),
                                      SINCE, f"{base}/table", f"{base}/checkpoint")
-    return streams.recovery_events(spark, f"{base}/table")
+    return streams.recovery_events(spark, f"{base}/table") \
+        .select("item_id", "first_event_at", "events")
 
 
 def stream_history_windows(spark: SparkSession, root: str) -> DataFrame:

@@ -44,10 +44,14 @@ class FeedInputs:
     """The shared pieces of one run: scoped items, rollup and identifiers."""
 
     def __init__(self, catalog: Catalog, since, tenant_ids: Iterable[int] | None = None,
-                 policy: StatusPolicy = DEFAULT_POLICY):
+                 policy: StatusPolicy = DEFAULT_POLICY, recent_exits: DataFrame | None = None):
+        """``recent_exits`` (item_id, last_event_at), when given, replaces the
+        history scan of the recovery test; it must cover every exit from a
+        lost status since ``since``, as the streamed recovery events do."""
         self.catalog = catalog
         self.since = since
         self.policy = policy
+        self.recent_exits = recent_exits
         self.deleted_id = deleted_status_column(catalog.record_statuses, policy)
         self.scoped = scoped_items(catalog.item_records, catalog.org_units, tenant_ids)
         self.rollup = holding_rollup(self.scoped, since, self.deleted_id, policy)
@@ -71,8 +75,12 @@ def add_titles(inputs: FeedInputs) -> DataFrame:
            .filter((F.col("eligible_first_at") == F.col("title_first_at"))
                    & (F.col("title_first_at") >= ts_lit(since)))
            .select("tenant_id", "title_id"))
-    lost = broadcast_if_small(recently_lost_items(inputs.catalog.item_history, since, policy),
-                              MAX_RECENT_ROWS)
+    if inputs.recent_exits is not None:
+        exits = (inputs.recent_exits.filter(F.col("last_event_at") >= ts_lit(since))
+                 .select("item_id").distinct())
+    else:
+        exits = recently_lost_items(inputs.catalog.item_history, since, policy)
+    lost = broadcast_if_small(exits, MAX_RECENT_ROWS)
     recovered = (eligible.filter(F.col("item_status_id").isin(list(policy.circulating)))
                  .join(lost, "item_id", "left_semi").select("tenant_id", "title_id"))
     candidates = new.unionByName(recovered).distinct().checkpoint()
@@ -114,9 +122,11 @@ def _with_lsn(rows: DataFrame) -> DataFrame:
 
 
 def add_feed(catalog: Catalog, since, tenant_ids=None,
-             policy: StatusPolicy = DEFAULT_POLICY) -> DataFrame:
+             policy: StatusPolicy = DEFAULT_POLICY,
+             recent_exits: DataFrame | None = None) -> DataFrame:
     """(tenant_id, lsn, oclc_number): the ADD feed of every tenant."""
-    return _with_lsn(add_feed_rows(FeedInputs(catalog, since, tenant_ids, policy)))
+    return _with_lsn(add_feed_rows(FeedInputs(catalog, since, tenant_ids, policy,
+                                              recent_exits)))
 
 
 def delete_feed(catalog: Catalog, since, tenant_ids=None,

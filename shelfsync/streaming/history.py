@@ -98,13 +98,19 @@ def maintain_recovery_events(stream: DataFrame, since, table_dir: str, checkpoin
                            & (F.col("changed_at") >= ts_lit(since)))
     keyed = (distinct_entries(events).groupBy("item_id")
              .agg(F.min("changed_at").alias("first_event_at"),
-                  F.count(F.lit(1)).alias("events")))
+                  F.count(F.lit(1)).alias("events"),
+                  F.max("changed_at").alias("last_event_at")))
     _maintain(keyed, table_dir, checkpoint_dir)
 
 
 def recovery_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(item_id, first_event_at, events, last_event_at) as maintained so far.
+
+    Passed to the feeds as ``recent_exits``, it answers the ADD recovery
+    test for any since on or after the stream's own, without a history scan.
+    """
     return read_changelog(spark, table_dir, ["item_id"]) \
-        .select("item_id", "first_event_at", "events")
+        .select("item_id", "first_event_at", "events", "last_event_at")
 
 
 def maintain_history_windows(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:

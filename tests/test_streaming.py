@@ -68,8 +68,8 @@ def test_windows_and_recoveries_match_batch(spark, arrivals, tmp_path):
     lost = dedup.filter(F.col("old_item_status_id").isin(7, 10, 11)
                         & (F.col("changed_at") >= F.lit("2024-06-01").cast("timestamp_ntz")))
     expected_r = lost.groupBy("item_id").agg(F.min("changed_at"), F.count(F.lit(1)))
-    assert sorted(map(tuple, streams.recovery_events(spark, r_table).collect())) == \
-        sorted(map(tuple, expected_r.collect()))
+    got_r = streams.recovery_events(spark, r_table).select("item_id", "first_event_at", "events")
+    assert sorted(map(tuple, got_r.collect())) == sorted(map(tuple, expected_r.collect()))
 
 
 def test_terminal_transitions_match_batch(spark, sf001, arrivals, tmp_path):
@@ -90,3 +90,20 @@ def test_terminal_transitions_match_batch(spark, sf001, arrivals, tmp_path):
                      F.count_distinct("item_id").alias("items")))
     assert sorted(map(tuple, streams.terminal_transitions(spark, table).collect())) == \
         sorted(map(tuple, expected.collect()))
+
+
+def test_streamed_exits_feed_the_add_recovery_test(spark, sf001, arrivals, tmp_path):
+    from shelfsync.operators import feeds
+    from shelfsync.sources.catalog import load_catalog
+    rows, source = arrivals
+    table, ckpt = str(tmp_path / "r"), str(tmp_path / "rc")
+    streams.maintain_recovery_events(_stream(spark, source, [1, 2, 3, 4, 5, 6],
+                                             str(tmp_path / "in")),
+                                     "2024-06-01", table, ckpt)
+    exits = streams.recovery_events(spark, table)
+    catalog = load_catalog(spark, sf001)
+    for since in ("2024-06-01", "2024-12-29"):
+        from_stream = feeds.add_feed(catalog, since, recent_exits=exits)
+        from_history = feeds.add_feed(catalog, since)
+        assert sorted(map(tuple, from_stream.collect())) == \
+            sorted(map(tuple, from_history.collect()))
