@@ -1,6 +1,5 @@
 """Each query against the SQL statement of its result, on the sf0.01 tables."""
 
-import datetime as dt
 import decimal
 
 import duckdb

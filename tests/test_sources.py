@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import frame
 from shelfsync.sources.catalog import SchemaMismatch, land_catalog, read_table
 
 
