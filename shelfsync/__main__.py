@@ -1,7 +1,7 @@
 """Command line: run the consortium sync or one report over a folder of tables.
 
     python -m shelfsync sync --tables DIR --out DIR [--run-date YYYY-MM-DD]
-                             [--since "YYYY-MM-DD HH:MM"] [--tenant ID]
+                             [--since "YYYY-MM-DD HH:MM"] [--tenant ID] [--no-deliver]
     python -m shelfsync report NAME --tables DIR --out DIR
 """
 
@@ -25,6 +25,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--run-date", default=None)
     run.add_argument("--since", default=None)
     run.add_argument("--tenant", type=int, default=None)
+    run.add_argument("--no-deliver", action="store_true",
+                     help="mark every file 'disabled' in the manifest")
     report = sub.add_parser("report", help="write one report as parquet")
     report.add_argument("name")
     report.add_argument("--tables", required=True)
@@ -36,7 +38,8 @@ def main(argv: list[str] | None = None) -> None:
         run_date = to_date(args.run_date) if args.run_date else dt.date.today()
         since = args.since or default_since(run_date)
         result = sync.consortium_sync(spark, load_catalog(spark, args.tables), since, run_date,
-                                      args.out, tenant_id=args.tenant)
+                                      args.out, tenant_id=args.tenant,
+                                      deliver=not args.no_deliver)
         result.manifest.show(truncate=False)
     else:
         getattr(jobs, args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
