@@ -173,9 +173,11 @@ def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_
     if plan:
         inputs = FeedInputs(catalog, since, tenant_ids, policy)
         inputs.persist_rollup()
-        feeds = sync_feeds(catalog, since, inputs=inputs)
-        feed_lines(feeds, F.broadcast(plan_df)).write.parquet(lines_path)
-        inputs.release()
+        try:
+            feeds = sync_feeds(catalog, since, inputs=inputs)
+            feed_lines(feeds, F.broadcast(plan_df)).write.parquet(lines_path)
+        finally:
+            inputs.release()
         lines = spark.read.parquet(lines_path)
         counts = {r.file_id: r.n - 1 for r in
                   lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -186,6 +188,7 @@ def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_
     manifest_rows = []
     for i, r in enumerate(info):
         row_count = counts.get(i, 0)
+        # The same rule as delivery_status, on the collected (bounded) rows.
         if not deliver:
             status = "disabled"
         elif r.has_credentials is False or not r.remote_dir:
