@@ -32,10 +32,27 @@ def test_similarity_matches_overlap(spark, sf001):
 
 
 def test_age_quantiles_are_ranks_of_real_ages(spark, sf001):
+    import bisect
+    import datetime as dt
     got = {r.tenant_id: r for r in jobs.approx_item_age_quantiles(spark, sf001).collect()}
-    assert got
-    for r in got.values():
-        assert r.p50_days <= r.p90_days
+    terminal = {7, 8, 9, 10, 11, 16, 20, 21}
+    ages = {}
+    run = dt.datetime(2025, 1, 1)
+    for r in jobs._scoped(spark, sf001).collect():
+        live = (r.record_status_id is not None and r.record_status_id != 4
+                and r.item_status_id not in terminal)
+        if live and r.first_available_at is not None:
+            ages.setdefault(r.tenant_id, []).append(
+                (run - r.first_available_at).total_seconds() / 86400)
+    assert set(got) == set(ages)
+    for tenant, values in ages.items():
+        values.sort()
+        n = len(values)
+        for q, reported in ((0.5, got[tenant].p50_days), (0.9, got[tenant].p90_days)):
+            low = bisect.bisect_left(values, reported - 1e-9)
+            high = bisect.bisect_right(values, reported + 1e-9)
+            assert high > low, "reported value is not an actual age"
+            assert low - 0.01 * n - 1 <= q * n <= high + 0.01 * n + 1
 
 
 def test_audit_sample_size_membership_and_seed(spark, sf001):
