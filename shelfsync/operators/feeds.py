@@ -32,6 +32,7 @@ from shelfsync.operators.holdings import (deleted_status_column, delete_candidat
                                           recently_lost_items)
 from shelfsync.operators.identifiers import canonical_identifier, normalize_identifiers
 from shelfsync.operators.scope import scoped_items
+from shelfsync.session import reliable_checkpoint
 
 ADD, DELETE = "ADD", "DELETE"
 # Largest "recent" side (new copies, recovered items) sent to every executor.
@@ -83,7 +84,7 @@ def add_titles(inputs: FeedInputs) -> DataFrame:
     lost = broadcast_if_small(exits, MAX_RECENT_ROWS)
     recovered = (eligible.filter(F.col("item_status_id").isin(list(policy.circulating)))
                  .join(lost, "item_id", "left_semi").select("tenant_id", "title_id"))
-    candidates = new.unionByName(recovered).distinct().checkpoint()
+    candidates = reliable_checkpoint(new.unionByName(recovered).distinct())
     titles = restrict_to_keys(inputs.catalog.bib_records.select("title_id"), candidates,
                               "title_id", MAX_RECENT_ROWS)
     return candidates.join(titles, "title_id", "left_semi").select("tenant_id", "title_id")
@@ -111,7 +112,7 @@ def add_feed_rows(inputs: FeedInputs) -> DataFrame:
 
 def delete_feed_rows(inputs: FeedInputs) -> DataFrame:
     """(tenant_id, oclc_number) of the DELETE feed, numbers filtered as for ADD."""
-    titles = delete_candidates(inputs.rollup).checkpoint()
+    titles = reliable_checkpoint(delete_candidates(inputs.rollup))
     numbers = restrict_to_keys(inputs.catalog.bib_control_numbers, titles, "title_id",
                                MAX_RECENT_ROWS)
     return _feed_rows(titles, normalize_identifiers(numbers))

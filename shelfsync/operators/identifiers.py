@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions.aggregates import distinct_counts
 from shelfsync.functions.identifiers import has_prefix, parse_number
+from shelfsync.session import reliable_checkpoint
 
 
 def normalize_identifiers(control_numbers: DataFrame) -> DataFrame:
@@ -92,15 +93,15 @@ def bib_clusters(control_numbers: DataFrame) -> DataFrame:
     are ever formed. Labels only decrease, so the rounds end; each round is
     checkpointed and the loop stops when no label changed.
     """
-    edges = normalize_identifiers(control_numbers).checkpoint()
-    labels = (edges.groupBy("title_id").agg(F.min("title_id").alias("label"))
-              .checkpoint())
+    edges = reliable_checkpoint(normalize_identifiers(control_numbers))
+    labels = reliable_checkpoint(
+        edges.groupBy("title_id").agg(F.min("title_id").alias("label")))
     while True:
         by_number = (edges.join(labels, "title_id")
                      .groupBy("number").agg(F.min("label").alias("label")))
-        updated = (edges.join(by_number, "number")
-                   .groupBy("title_id").agg(F.min("label").alias("label"))
-                   .checkpoint())
+        updated = reliable_checkpoint(
+            edges.join(by_number, "number")
+            .groupBy("title_id").agg(F.min("label").alias("label")))
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "title_id")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = updated

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions.joins import broadcast_if_small
+from shelfsync.session import reliable_checkpoint
 
 MEMBER_LEVEL = 2
 # Upper bound on org units kept in memory on every executor.
@@ -85,16 +86,17 @@ def org_descendants(org_units: DataFrame) -> DataFrame:
              .select(F.col("parent_org_id").alias("via"), F.col("org_id").alias("child"))
              .distinct())
     links = broadcast_if_small(links, MAX_ORG_UNITS)
-    seen = links.select(F.col("via").alias("ancestor_id"),
-                        F.col("child").alias("descendant_id"),
-                        F.lit(1).alias("depth")).checkpoint()
+    seen = reliable_checkpoint(links.select(F.col("via").alias("ancestor_id"),
+                                            F.col("child").alias("descendant_id"),
+                                            F.lit(1).alias("depth")))
     frontier = seen
     while frontier.limit(1).count() > 0:
-        step = (frontier.join(links, frontier["descendant_id"] == links["via"])
-                .groupBy("ancestor_id", F.col("child").alias("descendant_id"))
-                .agg(F.min(F.col("depth") + 1).alias("depth"))
-                .join(seen.select("ancestor_id", "descendant_id"),
-                      ["ancestor_id", "descendant_id"], "left_anti")).checkpoint()
-        seen = seen.unionByName(step).checkpoint()
+        step = reliable_checkpoint(
+            frontier.join(links, frontier["descendant_id"] == links["via"])
+            .groupBy("ancestor_id", F.col("child").alias("descendant_id"))
+            .agg(F.min(F.col("depth") + 1).alias("depth"))
+            .join(seen.select("ancestor_id", "descendant_id"),
+                  ["ancestor_id", "descendant_id"], "left_anti"))
+        seen = reliable_checkpoint(seen.unionByName(step))
         frontier = step
     return seen

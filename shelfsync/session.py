@@ -11,7 +11,7 @@ import tempfile
 import uuid
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -80,3 +80,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique path below the checkpoint root for one job's own use."""
     return f"{checkpoint_root(spark)}/shelfsync/{purpose}-{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    The folder is resolved first (see ``checkpoint_root``), so the call
+    works in any session that follows the library's rules.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
