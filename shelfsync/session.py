@@ -71,7 +71,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="shelfsync-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -18,8 +18,9 @@ from shelfsync.sources.catalog import SCHEMAS
 def spark():
     session = build_session("shelfsync-tests", master="local[*]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shelfsync-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) \
+            and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfsync-ckpt-"))
     yield session
 
 
