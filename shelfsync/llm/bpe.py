@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Pieces of text whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 # A space before a visible character always starts a new pre-token.
 _INNER_SPACE = regex.compile(r" (?=\S)")
 _OTHER_SPACE = regex.compile(r" (?!\S)")
