@@ -110,7 +110,6 @@ class LanguageModel:
     def _fill(self, result: np.ndarray, held: list[tuple[int, np.ndarray]]) -> None:
         codes = np.concatenate([c for _, c in held])
         hashes = np.concatenate([_grams(c, ORDER) for _, c in held])
-        starts = np.cumsum([0] + [len(c) for _, c in held[:-1]])
         counts = np.array([len(c) - ORDER + 1 for _, c in held])
         places = np.arange(len(hashes)) + np.repeat(np.arange(len(held)) * (ORDER - 1), counts)
         ordered = np.sort(hashes)
@@ -123,7 +122,6 @@ class LanguageModel:
         for language in range(len(self.languages)):
             sums = np.add.reduceat(costs[:, language][which], begins)
             result[[row for row, _ in held], language] = sums / counts
-        assert len(starts) == len(held)
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """language, score (0 to 1), entropy and accepted for each text."""
@@ -223,14 +221,15 @@ def train(labelled: DataFrame) -> LanguageModel:
     least = counts.groupBy("lang").agg((F.sum("count") * LEAST_SHARE).alias("least"))
     rows = _statistics(counts.join(least, "lang").filter("count >= least").drop("least"))
     languages = sorted(rows["lang"].unique())
+    if not languages:
+        return LanguageModel([], [], [], [], [], np.empty(0))
     tables = [(_table(part[part["back"].isna()], "own", languages, 0.0),
                _table(part[part["own"].isna()], "back", languages, 1.0))
               for order in range(1, ORDER + 1) for part in [rows[rows["order"] == order]]]
     model = LanguageModel(languages, [own[0] for own, _ in tables], [own[1] for own, _ in tables],
                           [back[0] for _, back in tables], [back[1] for _, back in tables],
                           np.full(len(languages), np.inf))
-    if languages:
-        model.limits = _limits(model, labelled)
+    model.limits = _limits(model, labelled)
     return model
 
 
