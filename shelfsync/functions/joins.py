@@ -9,18 +9,10 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-# Size checks already made in this process, by plan hash and bound.
-_CHECKED: dict[tuple[int, int], bool] = {}
-
 
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (checked once per plan)."""
-    key = (df.semanticHash(), max_rows)
-    small = _CHECKED.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _CHECKED[key] = small
-    return small
+    """Whether ``df`` has at most ``max_rows`` rows now, counted where they lie."""
+    return df.count() <= max_rows
 
 
 def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str,
@@ -40,9 +32,8 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str,
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The bound is checked with a job that stops after ``max_rows + 1`` rows;
-    the answer is kept for the same plan, so jobs sharing a dimension check
-    it once. A larger side is returned unchanged, so the planner falls back
+    The bound is checked each time, so a table that has grown is noticed.
+    A larger side is returned unchanged, so the planner falls back
     to a shuffle join (and adaptive execution can still switch at run time).
     """
     return F.broadcast(df) if is_small(df, max_rows) else df

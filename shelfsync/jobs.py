@@ -223,14 +223,8 @@ def scheduled_sync(spark: SparkSession, root: str,
 
 def reject_report(spark: SparkSession, root: str) -> DataFrame:
     """Settings entries and prefixed control numbers that were skipped, with reasons."""
-    settings = _settings(spark, root)
-    numbers = sources.read_table(spark, root, "bib_control_numbers")
-    bad_numbers = identifiers.invalid_identifiers(numbers).select(
-        F.lit("identifier").alias("kind"), F.col("title_id").cast("string").alias("key"),
-        F.col("control_number").alias("value"),
-        F.lit("prefixed control number is not a whole number that fits BIGINT")
-        .alias("reason"))
-    return settings_source.rejected_settings(settings).unionByName(bad_numbers)
+    return sync.reject_report(_settings(spark, root),
+                              sources.read_table(spark, root, "bib_control_numbers"))
 
 
 # ---- history reports ------------------------------------------------------------
@@ -485,39 +479,45 @@ def holdings_drift(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- streams -------------------------------------------------------------------------
 
+# A stream job continues in the ``folder`` of an earlier call; without one it starts anew.
+
 def _stream_source(root: str) -> str:
     # A glob, so the stream reads the table whether it is one file or a folder.
     return sources.table_path(root, "item_history") + "*"
 
 
-def stream_history_landing(spark: SparkSession, root: str) -> DataFrame:
+def stream_history_landing(spark: SparkSession, root: str,
+                           folder: str | None = None) -> DataFrame:
     """Lands the history as a stream, each entry once across restarts."""
-    base = scratch_path(spark, "history-landing")
+    base = folder or scratch_path(spark, "history-landing")
     streams.land_history(streams.history_stream(spark, _stream_source(root)),
                          f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    return streams.landed_history(spark, f"{base}/table")
 
 
-def stream_recovery_events(spark: SparkSession, root: str) -> DataFrame:
+def stream_recovery_events(spark: SparkSession, root: str,
+                           folder: str | None = None) -> DataFrame:
     """Items leaving a lost status since the date, maintained as history streams in."""
-    base = scratch_path(spark, "recovery-events")
+    base = folder or scratch_path(spark, "recovery-events")
     streams.maintain_recovery_events(streams.history_stream(spark, _stream_source(root)),
                                      SINCE, f"{base}/table", f"{base}/checkpoint")
     return streams.recovery_events(spark, f"{base}/table") \
         .select("item_id", "first_event_at", "events")
 
 
-def stream_history_windows(spark: SparkSession, root: str) -> DataFrame:
+def stream_history_windows(spark: SparkSession, root: str,
+                           folder: str | None = None) -> DataFrame:
     """Daily activity per location, maintained as history streams in."""
-    base = scratch_path(spark, "history-windows")
+    base = folder or scratch_path(spark, "history-windows")
     streams.maintain_history_windows(streams.history_stream(spark, _stream_source(root)),
                                      f"{base}/table", f"{base}/checkpoint")
     return streams.history_windows(spark, f"{base}/table")
 
 
-def stream_terminal_transitions(spark: SparkSession, root: str) -> DataFrame:
+def stream_terminal_transitions(spark: SparkSession, root: str,
+                                folder: str | None = None) -> DataFrame:
     """Copies entering a terminal status per member and day, streamed."""
-    base = scratch_path(spark, "terminal-transitions")
+    base = folder or scratch_path(spark, "terminal-transitions")
     streams.maintain_terminal_transitions(streams.history_stream(spark, _stream_source(root)),
                                           _scoped(spark, root), f"{base}/table",
                                           f"{base}/checkpoint")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions.aggregates import distinct_counts
+from shelfsync.functions.components import connected_components
 from shelfsync.functions.identifiers import has_prefix, parse_number
 from shelfsync.session import reliable_checkpoint
 
@@ -85,28 +86,16 @@ def identifier_spelling_variants(control_numbers: DataFrame) -> DataFrame:
 def bib_clusters(control_numbers: DataFrame) -> DataFrame:
     """(title_id, cluster_id, cluster_size): titles linked by shared numbers.
 
-    Connected components on the title-number graph by minimum-label
-    propagation: each round a number takes the smallest label among its
-    titles, then each title the smallest label among its numbers. Both
-    steps are aggregations with map-side partial minimums, so a number
-    shared by a huge group costs one row per partition, and no title pairs
-    are ever formed. Labels only decrease, so the rounds end; each round is
-    checkpointed and the loop stops when no label changed.
+    Each title is linked to the smallest title of each of its numbers, so a
+    number shared by a huge group costs one link per title and no title pairs
+    are ever formed. The clusters are the connected components of these links.
     """
-    edges = reliable_checkpoint(normalize_identifiers(control_numbers))
-    labels = reliable_checkpoint(
-        edges.groupBy("title_id").agg(F.min("title_id").alias("label")))
-    while True:
-        by_number = (edges.join(labels, "title_id")
-                     .groupBy("number").agg(F.min("label").alias("label")))
-        updated = reliable_checkpoint(
-            edges.join(by_number, "number")
-            .groupBy("title_id").agg(F.min("label").alias("label")))
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "title_id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
+    pairs = reliable_checkpoint(normalize_identifiers(control_numbers))
+    smallest = pairs.groupBy("number").agg(F.min("title_id").alias("first_title"))
+    linked = connected_components(pairs.join(smallest, "number"), "title_id", "first_title")
+    labels = (pairs.select("title_id").distinct()
+              .join(linked.withColumnRenamed("node", "title_id"), "title_id", "left")
+              .select("title_id", F.coalesce("component", "title_id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label")
             .select("title_id", F.col("label").alias("cluster_id"), "cluster_size"))

@@ -23,13 +23,13 @@ def item_features(scoped: DataFrame, history: DataFrame, as_of,
                   policy: StatusPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per item, what was known at ``as_of``: age, price, loan flag and activity.
 
-    History is aggregated per item once (partial aggregation), so the
-    features cost one shuffle of the history on ``item_id``.
+    Repeated history rows count once. Items without a date of first
+    availability have age 0; later ones have a negative age.
     """
     moment = ts_lit(as_of)
-    past = history.filter(F.col("changed_at") < moment)
+    past = history.filter(F.col("changed_at") < moment).dropDuplicates(["history_id"])
     activity = past.groupBy("item_id").agg(
-        F.count_distinct("history_id").alias("changes"),
+        F.count(F.lit(1)).alias("changes"),
         F.count_if(F.col("new_item_status_id") == F.lit(policy.checked_out_status))
         .alias("checkouts"),
         F.count_if(F.col("new_item_status_id").isin(list(policy.lost))).alias("times_lost"),
@@ -40,20 +40,22 @@ def item_features(scoped: DataFrame, history: DataFrame, as_of,
 
     return (scoped.select("item_id", "tenant_id", "title_id", "material_type_id", "price",
                           "is_ill", "first_available_at", "item_status_id",
-                          "record_status_id")
-            .filter(F.col("first_available_at") < moment)
+                          "record_status_id", "record_status_at")
             .join(activity, "item_id", "left")
             .select("item_id", "tenant_id", "title_id",
                     F.coalesce("material_type_id", F.lit(0)).alias("material_type_id"),
-                    days(F.col("first_available_at")).alias("age_days"),
+                    F.coalesce(days(F.col("first_available_at")), F.lit(0.0)).alias("age_days"),
                     F.coalesce("price", F.lit(0.0)).alias("price_value"),
                     F.col("price").isNull().cast("double").alias("price_missing"),
                     F.coalesce(F.col("is_ill"), F.lit(False)).cast("double").alias("is_loan"),
                     F.coalesce("changes", F.lit(0)).cast("double").alias("changes"),
                     F.coalesce("checkouts", F.lit(0)).cast("double").alias("checkouts"),
                     F.coalesce("times_lost", F.lit(0)).cast("double").alias("times_lost"),
-                    F.coalesce(days(F.col("last.changed_at")), days(F.col("first_available_at")))
-                    .alias("days_since_change"),
+                    F.coalesce(days(F.col("last.changed_at")), days(F.col("first_available_at")),
+                               F.lit(0.0)).alias("days_since_change"),
+                    F.coalesce((F.col("record_status_id") == F.lit(policy.deleted_record_status))
+                               & (F.col("record_status_at") < moment), F.lit(False))
+                    .alias("deleted_then"),
                     F.col("last.new_item_status_id").alias("status_then"),
                     "item_status_id", "record_status_id"))
 
@@ -81,7 +83,7 @@ def training_set(scoped: DataFrame, history: DataFrame, cutoff, horizon_days: in
     end = to_date(cutoff) + dt.timedelta(days=horizon_days)
     features = item_features(scoped, history, cutoff, policy)
     live = ~policy.is_terminal(F.col("status_then"))
-    return (features.filter(live)
+    return (features.filter(live & (F.col("age_days") >= 0) & ~F.col("deleted_then"))
             .join(loss_labels(history, cutoff, end, policy), "item_id", "left")
             .withColumn("label", F.coalesce("label", F.lit(0.0))))
 
@@ -147,18 +149,22 @@ def _shift_month(day: dt.date, months: int) -> dt.date:
     return dt.date(year, month + 1, 1)
 
 
-def withdrawal_forecast(activity: DataFrame, last_month, history_months: int = 24,
+def withdrawal_forecast(activity: DataFrame, last_month, history_months: int | None = None,
                         horizon_months: int = 3) -> DataFrame:
     """(tenant_id, month, forecast_deletions, fitted_on_months) per future month.
 
-    A least-squares line through each tenant's last ``history_months``
-    months of deletions plus terminal entries (months without activity
-    count as zero), extended ``horizon_months`` ahead and floored at zero.
+    A least-squares line through each tenant's deletions plus terminal entries
+    (months without activity count as zero), from the first month with activity
+    or over the last ``history_months``, extended ``horizon_months`` ahead and floored at zero.
     The fit is closed-form from five sums per tenant, so it is one small
     aggregation, not a per-tenant loop.
     """
     last = to_date(last_month).replace(day=1)
-    first = _shift_month(last, -(history_months - 1))
+    if history_months:
+        first = _shift_month(last, -(history_months - 1))
+    else:
+        first = activity.filter(F.col("month") <= date_lit(last)).agg(F.min("month")).first()[0]
+        first = first or last
     months = F.sequence(date_lit(first), date_lit(last), F.expr("INTERVAL 1 MONTH"))
     tenants = activity.select("tenant_id").distinct()
     grid = tenants.select("tenant_id", F.posexplode(months).alias("t", "month"))

@@ -20,17 +20,16 @@ from pyspark.sql import functions as F
 from shelfsync.model import (DEFAULT_POLICY, Catalog, StatusPolicy, default_since,
                              run_stamp, to_datetime)
 from shelfsync.operators.feeds import ADD, DELETE, FeedInputs, sync_feeds
+from shelfsync.operators.identifiers import invalid_identifiers
 from shelfsync.session import scratch_path
 from shelfsync.sources.files import (STAGING_PREFIX, FileSystem,
                                      write_named_text_files)
-from shelfsync.sources.settings import load_tenants, present
+from shelfsync.sources.settings import load_tenants, present, rejected_settings
 
 FEED_HEADER = "LSN,OCLC_Number"
 FILE_SUFFIX = {ADD: "NewOCLCRecords.csv", DELETE: "DeleteOCLCRecords.csv"}
 MANIFEST_SCHEMA = ("tenant_id int, operation string, file_name string, "
                    "destination_path string, row_count bigint, status string")
-# Upper bound on tenants of one run (entries of the member settings).
-MAX_TENANTS = 100_000
 
 
 class DuplicateFileName(ValueError):
@@ -102,7 +101,11 @@ def delivery_status(deliver: bool = True) -> F.Column:
 
 def delivery_manifest(tenants: DataFrame, feeds: DataFrame, run_date,
                       deliver: bool = True) -> DataFrame:
-    """The manifest rows of a run, computed without writing any file."""
+    """The manifest rows of a run, computed without writing any file.
+
+    Two operations with one file name fail it, as they fail the run.
+    """
+    check_unique_file_names(file_names(tenants, run_date))
     counts = feeds.groupBy("tenant_id", "operation").agg(F.count(F.lit(1)).alias("n"))
     return (_with_file_names(_operations(tenants), run_date)
             .join(counts, ["tenant_id", "operation"], "left")
@@ -148,17 +151,18 @@ def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_
 
     The tenant list is bounded by the settings file, so it is collected to
     plan the file names; the feeds themselves never leave the executors.
+    ``since`` loses its time of day. Settings entries and identifiers that the
+    run passes over are written beside the feed files, before the manifest.
     """
     out = out_dir.rstrip("/")
+    start = to_datetime(since)
+    since = dt.datetime(start.year, start.month, start.day)
     tenants = load_tenants(catalog.member_settings)
     if tenant_id is not None:
         tenants = tenants.filter(F.col("tenant_id") == F.lit(tenant_id))
     info = (_with_file_names(_operations(tenants), run_date)
             .select("tenant_id", "operation", "file_name", "destination_path",
-                    "has_credentials", "remote_dir")
-            .limit(MAX_TENANTS * 2 + 1).collect())
-    if len(info) > MAX_TENANTS * 2:
-        raise ValueError(f"more than {MAX_TENANTS} tenants in one run")
+                    "has_credentials", "remote_dir").collect())
     info.sort(key=lambda r: (r.tenant_id, r.operation))
     seen: dict[str, int] = {}
     for r in info:
@@ -203,6 +207,7 @@ def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_
     if manifest_rows:
         # With no enabled feed (no valid tenant, or an unknown one) nothing
         # is written at all.
+        _write_rejects(spark, catalog, out, f"rejects.{run_stamp(run_date)}.json")
         _write_manifest(spark, manifest_rows, out, manifest_file_name(run_date, tenant_id))
     named = lines.join(F.broadcast(spark.createDataFrame(
         [(i, r.file_name) for i, r in enumerate(info)], "file_id int, file_name string")),
@@ -214,6 +219,26 @@ MANIFEST_FIELDS = ["tenant_id", "operation", "file_name", "destination_path", "r
                    "status"]
 
 
+def reject_report(settings: DataFrame, control_numbers: DataFrame) -> DataFrame:
+    """(kind, key, value, reason): settings entries and control numbers passed over."""
+    numbers = invalid_identifiers(control_numbers).select(
+        F.lit("identifier").alias("kind"), F.col("title_id").cast("string").alias("key"),
+        F.col("control_number").alias("value"),
+        F.lit("prefixed control number is not a whole number that fits BIGINT")
+        .alias("reason"))
+    return rejected_settings(settings).unionByName(numbers)
+
+
+def _write_rejects(spark: SparkSession, catalog: Catalog, out_dir: str, name: str) -> None:
+    """One JSON object per reject; the report holds no credentials."""
+    rejects = reject_report(catalog.member_settings, catalog.bib_control_numbers)
+    fields = rejects.columns
+    lines = rejects.select(F.lit(0).alias("file_id"),
+                           F.row_number().over(Window.orderBy(*fields)).alias("line_no"),
+                           F.to_json(F.struct(*fields)).alias("line"))
+    write_named_text_files(spark, lines, {0: name}, out_dir)
+
+
 def _write_manifest(spark: SparkSession, rows: list[tuple], out_dir: str, name: str) -> None:
     """One JSON object per manifest row, written last and moved into place whole."""
     texts = [json.dumps(dict(zip(MANIFEST_FIELDS, row)), ensure_ascii=False) for row in rows]
@@ -226,12 +251,10 @@ def initial_sync(spark: SparkSession, catalog: Catalog, tenant_id: int, since, r
                  out_dir: str, policy: StatusPolicy = DEFAULT_POLICY) -> SyncResult:
     """Onboard one tenant: the consortium run for that tenant only.
 
-    ``since`` loses its time of day. Only that tenant's items are scanned
-    past the branch filter, and only its files are written.
+    Only that tenant's items are scanned past the branch filter, and only its
+    files are written.
     """
-    start = to_datetime(since)
-    day = dt.datetime(start.year, start.month, start.day)
-    return consortium_sync(spark, catalog, day, run_date, out_dir, tenant_id=tenant_id,
+    return consortium_sync(spark, catalog, since, run_date, out_dir, tenant_id=tenant_id,
                            policy=policy)
 
 

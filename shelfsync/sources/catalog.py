@@ -73,11 +73,6 @@ def _check(name: str, stored: T.StructType, declared: T.StructType) -> None:
                 f"declared {col.dataType.simpleString()}")
 
 
-# Stored schema of each table path already checked in this process, so a
-# session running many jobs over one catalog reads each footer once.
-_STORED: dict[str, T.StructType] = {}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table as declared, failing on a missing or mistyped column.
 
@@ -86,12 +81,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     declared = SCHEMAS[name]
     path = table_path(root, name)
-    stored = _STORED.get(path)
-    if stored is None:
-        stored = spark.read.parquet(path).schema
-        _check(name, stored, declared)
-        _STORED[path] = stored
-    raw = spark.read.schema(stored).parquet(path)
+    raw = spark.read.parquet(path)
+    _check(name, raw.schema, declared)
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name)
                        for f in declared.fields])
 

@@ -1,31 +1,30 @@
 """The item history as a stream: landing and continuously maintained counts.
 
-History rows arrive in order of ``recorded_at``; an overlapping extract may
-deliver a row again, always as an identical copy. Every job here
-
-* removes repeats by ``history_id`` with state bounded by a watermark on
-  ``recorded_at`` (arrival time, so no genuine row is ever late),
-* keeps its progress in a checkpoint folder, so a stopped job resumes where
-  it stopped and no entry is applied twice,
-* keeps counts in Spark's state store and emits each micro-batch's updated
-  keys to a changelog table, one partition per batch id. A replayed batch
-  overwrites its own partition, so the changelog is exactly-once; the
-  current value of a key is its row from the latest batch.
+Files may arrive in any order, and an overlapping extract may deliver a row
+again, always as an identical copy. Every job here
+
+* writes each micro-batch to a partition of its own, without the entries that
+  other batches have landed before; repeats share ``recorded_at``, so only that
+  span of the landed entries is read,
+* keeps its progress in a checkpoint folder, so a stopped job resumes where it
+  stopped; a batch that runs again replaces its own partition,
+* keeps counts as additive changes of each batch, computed from the entries
+  that the batch landed. Reading a count adds its changes up.
+
+No entry is ever too late, and none is counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shelfsync.model import DEFAULT_POLICY, StatusPolicy, ts_lit
 from shelfsync.operators.history import HISTORY_COLUMNS
 from shelfsync.sources.catalog import SCHEMAS
 
-# How far behind the newest arrival a repeated entry may still come.
-REPEAT_WINDOW = "7 days"
-
 
 def history_stream(spark: SparkSession, source: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,59 +35,54 @@ def history_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
-def distinct_entries(stream: DataFrame) -> DataFrame:
-    """Each history_id once; state is kept for the repeat window only.
+def _unseen(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+    """Entries of a batch, each once, that no other batch has landed."""
+    first, last = batch.agg(F.min("recorded_at"), F.max("recorded_at")).first()
+    arrived = F.col("recorded_at")
+    span = arrived.isNull() if first is None else (
+        arrived.isNull() | arrived.between(F.lit(first), F.lit(last)))
+    landed = (batch.sparkSession.read.parquet(table_dir)
+              .filter((F.col("batch_id") != batch_id) & span).select("history_id"))
+    return (batch.select(*HISTORY_COLUMNS).dropDuplicates(["history_id"])
+            .join(landed, "history_id", "left_anti").select(*HISTORY_COLUMNS))
 
-    Watermarks need a zoned timestamp, so the zone-less arrival time is
-    read in the session zone for that purpose only; order is all it needs.
-    """
-    return (stream.withColumn("_arrival", F.col("recorded_at").cast("timestamp"))
-            .withWatermark("_arrival", REPEAT_WINDOW)
-            .dropDuplicatesWithinWatermark(["history_id"])
-            .drop("_arrival"))
 
+def _land(stream: DataFrame, table_dir: str, checkpoint_dir: str,
+          after: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Land every new entry in ``table_dir``; ``after`` gets what a batch has landed."""
+    spark = stream.sparkSession
+    # A first, empty partition gives the table its schema.
+    (spark.createDataFrame([], SCHEMAS["item_history"]).select(*HISTORY_COLUMNS)
+     .write.mode("ignore").parquet(f"{table_dir}/batch_id=-1"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{table_dir}/batch_id={batch_id}"
+        _unseen(batch, batch_id, table_dir).write.mode("overwrite").parquet(path)
+        if after is not None:
+            after(batch.sparkSession.read.parquet(path), batch_id)
 
-def _run(query: StreamingQuery) -> None:
+    query = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
+             .foreachBatch(write).trigger(availableNow=True).start())
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
 
 
 def land_history(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
-    """Append each distinct history entry once to a parquet table.
-
-    The file sink commits every batch in its own log together with the
-    checkpoint, so a restart never lands a batch twice.
-    """
-    query = (distinct_entries(stream).select(*HISTORY_COLUMNS)
-             .writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start(table_dir))
-    _run(query)
-
-
-def _changelog_writer(table_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_dir))
-    return write
+    """Land each distinct history entry once."""
+    _land(stream, table_dir, checkpoint_dir)
 
 
-def _maintain(keyed: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
-    query = (keyed.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(_changelog_writer(table_dir))
-             .trigger(availableNow=True).start())
-    _run(query)
+def landed_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The history entries landed so far."""
+    return spark.read.parquet(table_dir).select(*HISTORY_COLUMNS)
 
 
-def read_changelog(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
-    """The current value of every key: its row from the latest batch."""
-    log = spark.read.parquet(table_dir)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return log.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.*")
+def _maintain(stream: DataFrame, changes: Callable[[DataFrame], DataFrame], table_dir: str,
+              checkpoint_dir: str) -> None:
+    """Land entries and, for each batch, the changes they make to the counts."""
+    def write(landed: DataFrame, batch_id: int) -> None:
+        changes(landed).write.mode("overwrite").parquet(
+            f"{table_dir}/changes/batch_id={batch_id}")
+    _land(stream, f"{table_dir}/entries", checkpoint_dir, write)
 
 
 def maintain_recovery_events(stream: DataFrame, since, table_dir: str, checkpoint_dir: str,
@@ -96,11 +90,9 @@ def maintain_recovery_events(stream: DataFrame, since, table_dir: str, checkpoin
     """Per item: first exit from a lost status since ``since``, and how many."""
     events = stream.filter(F.col("old_item_status_id").isin(list(policy.lost))
                            & (F.col("changed_at") >= ts_lit(since)))
-    keyed = (distinct_entries(events).groupBy("item_id")
-             .agg(F.min("changed_at").alias("first_event_at"),
-                  F.count(F.lit(1)).alias("events"),
-                  F.max("changed_at").alias("last_event_at")))
-    _maintain(keyed, table_dir, checkpoint_dir)
+    _maintain(events, lambda landed: landed.groupBy("item_id").agg(
+        F.min("changed_at").alias("first_event_at"), F.count(F.lit(1)).alias("events"),
+        F.max("changed_at").alias("last_event_at")), table_dir, checkpoint_dir)
 
 
 def recovery_events(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -109,21 +101,22 @@ def recovery_events(spark: SparkSession, table_dir: str) -> DataFrame:
     Passed to the feeds as ``recent_exits``, it answers the ADD recovery
     test for any since on or after the stream's own, without a history scan.
     """
-    return read_changelog(spark, table_dir, ["item_id"]) \
-        .select("item_id", "first_event_at", "events", "last_event_at")
+    return (spark.read.parquet(f"{table_dir}/changes").groupBy("item_id")
+            .agg(F.min("first_event_at").alias("first_event_at"),
+                 F.sum("events").alias("events"), F.max("last_event_at").alias("last_event_at")))
 
 
 def maintain_history_windows(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
     """Per day, location and item: changes, updated as rows arrive, late ones too."""
     day = F.to_date("changed_at").alias("day")
-    keyed = (distinct_entries(stream).groupBy(day, "branch_id", "item_id")
-             .agg(F.count(F.lit(1)).alias("changes")))
-    _maintain(keyed, table_dir, checkpoint_dir)
+    _maintain(stream, lambda landed: landed.groupBy(day, "branch_id", "item_id").agg(
+        F.count(F.lit(1)).alias("changes")), table_dir, checkpoint_dir)
 
 
 def history_windows(spark: SparkSession, table_dir: str) -> DataFrame:
     """(window_start, branch_id, changes, items) from the maintained state."""
-    current = read_changelog(spark, table_dir, ["day", "branch_id", "item_id"])
+    current = (spark.read.parquet(f"{table_dir}/changes").groupBy("day", "branch_id", "item_id")
+               .agg(F.sum("changes").alias("changes")))
     return (current.groupBy("day", "branch_id")
             .agg(F.sum("changes").cast("bigint").alias("changes"),
                  F.count(F.lit(1)).alias("items"))
@@ -136,19 +129,20 @@ def maintain_terminal_transitions(stream: DataFrame, scoped: DataFrame, table_di
                                   policy: StatusPolicy = DEFAULT_POLICY) -> None:
     """Per tenant, day and item: entries into a terminal status.
 
-    ``scoped`` (item_id, tenant_id) is a static table joined to the stream.
+    ``scoped`` (item_id, tenant_id) is a static table joined to each batch.
     """
     entering = (policy.is_terminal(F.col("new_item_status_id"))
                 & ~policy.is_terminal(F.col("old_item_status_id")))
-    keyed = (distinct_entries(stream.filter(entering))
-             .join(scoped.select("item_id", "tenant_id"), "item_id")
-             .groupBy("tenant_id", F.to_date("changed_at").alias("day"), "item_id")
-             .agg(F.count(F.lit(1)).alias("transitions")))
-    _maintain(keyed, table_dir, checkpoint_dir)
+    owners = scoped.select("item_id", "tenant_id")
+    _maintain(stream.filter(entering), lambda landed: (
+        landed.join(owners, "item_id")
+        .groupBy("tenant_id", F.to_date("changed_at").alias("day"), "item_id")
+        .agg(F.count(F.lit(1)).alias("transitions"))), table_dir, checkpoint_dir)
 
 
 def terminal_transitions(spark: SparkSession, table_dir: str) -> DataFrame:
-    current = read_changelog(spark, table_dir, ["tenant_id", "day", "item_id"])
+    current = (spark.read.parquet(f"{table_dir}/changes").groupBy("tenant_id", "day", "item_id")
+               .agg(F.sum("transitions").alias("transitions")))
     return (current.groupBy("tenant_id", "day")
             .agg(F.sum("transitions").cast("bigint").alias("transitions"),
                  F.count(F.lit(1)).alias("items")))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfsync import jobs
+from shelfsync.model import DEFAULT_POLICY
 from shelfsync.operators import models
 
 
@@ -24,6 +25,9 @@ def test_scores_cover_active_copies(spark, sf001):
     got = scores.collect()
     assert got and all(0.0 <= r.risk_score <= 1.0 for r in got)
     assert len({r.item_id for r in got}) == len(got)
+    active = jobs._scoped(spark, sf001).filter(
+        DEFAULT_POLICY.is_active(F.col("item_status_id"), F.col("record_status_id")))
+    assert {r.item_id for r in got} == {r.item_id for r in active.select("item_id").collect()}
 
 
 def test_forecast_equals_least_squares_fit(spark, sf001):

@@ -34,13 +34,13 @@ def test_settings_rules(spark):
 def test_settings_json(spark, tmp_path):
     # An invented settings file in the documented layout.
     path = tmp_path / "settings.json"
-    path.write_text(json.dumps([{"OrganizationID": "101", "OrganizationName": "Springfield",
-                                 "FilenamePrefix": "spr", "SftpUsername": "u",
+    path.write_text(json.dumps([{"OrganizationID": "742", "OrganizationName": "Marsh Valley",
+                                 "FilenamePrefix": "marsh", "SftpUsername": "u",
                                  "SftpPassword": "p", "SftpRemoteDirectory": "/x",
                                  "CollectionIDOCLCAdd": "1", "CollectionIDOCLCDel": "2"}]))
     tenants = load_tenants(read_settings_json(spark, str(path))).collect()
     assert [(t.tenant_id, t.filename_prefix, t.has_credentials) for t in tenants] == \
-        [(101, "spr", True)]
+        [(742, "marsh", True)]
 
 
 def _plan(df) -> str:
@@ -48,9 +48,7 @@ def _plan(df) -> str:
 
 
 def test_feed_plans_stay_in_the_jvm_and_push_filters(spark, sf001):
-    for name in ("add_feed", "delete_feed", "consortium_sync"):
-        if name == "consortium_sync":
-            continue
+    for name in ("add_feed", "delete_feed"):
         plan = _plan(getattr(jobs, name)(spark, sf001))
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

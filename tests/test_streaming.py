@@ -1,5 +1,6 @@
 """Streams over history files that arrive in batches, with restarts."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -24,8 +25,11 @@ def arrivals(spark, sf001, tmp_path_factory):
     return rows, str(source)
 
 
-def _stream(spark, source, slots, incoming):
-    """Copy the arrived batches into the incoming folder and stream it."""
+def _stream(spark, source, slots, incoming, age=lambda slot: 0):
+    """Copy the arrived batches into the incoming folder and stream it.
+
+    ``age`` gives the seconds by which a batch's file is older than the first.
+    """
     incoming = Path(incoming)
     incoming.mkdir(exist_ok=True)
     for slot in slots:
@@ -33,21 +37,34 @@ def _stream(spark, source, slots, incoming):
         target = incoming / f"batch{slot}.parquet"
         if not target.exists():
             shutil.copyfile(part, target)
+            os.utime(target, (1_700_000_000 - age(slot),) * 2)
     return streams.history_stream(spark, str(incoming), max_files_per_trigger=1)
 
 
-def test_landing_survives_restart(spark, arrivals, tmp_path):
+@pytest.mark.parametrize("age", [lambda slot: -slot, lambda slot: 0, lambda slot: slot],
+                         ids=["ascending", "equal", "reversed"])
+def test_landing_survives_restart(spark, arrivals, tmp_path, age):
     rows, source = arrivals
     table, ckpt, inbox = str(tmp_path / "t"), str(tmp_path / "c"), str(tmp_path / "in")
-    streams.land_history(_stream(spark, source, [1, 2, 3], inbox), table, ckpt)
-    streams.land_history(_stream(spark, source, [1, 2, 3, 4, 5, 6], inbox), table, ckpt)
+    streams.land_history(_stream(spark, source, [1, 2, 3], inbox, age), table, ckpt)
+    streams.land_history(_stream(spark, source, [1, 2, 3, 4, 5, 6], inbox, age), table, ckpt)
     streams.land_history(_stream(spark, source, [1, 2, 3, 4, 5, 6], inbox), table, ckpt)
-    landed = spark.read.parquet(table)
+    landed = streams.landed_history(spark, table)
     assert landed.count() == landed.select("history_id").distinct().count()
     assert sorted(map(tuple, landed.collect())) == \
         sorted(map(tuple, batch.dedupe_history(rows).collect()))
 
 
+def test_a_batch_that_runs_again_changes_nothing(spark, arrivals, tmp_path):
+    rows, source = arrivals
+    table, inbox = str(tmp_path / "t"), str(tmp_path / "in")
+    for checkpoint in ("first", "lost"):
+        streams.land_history(_stream(spark, source, [1, 2], inbox), table,
+                             str(tmp_path / checkpoint))
+    landed = streams.landed_history(spark, table)
+    assert landed.count() == landed.select("history_id").distinct().count() > 0
+
+
 def test_windows_and_recoveries_match_batch(spark, arrivals, tmp_path):
     rows, source = arrivals
     w_table, w_ckpt = str(tmp_path / "w"), str(tmp_path / "wc")
