@@ -18,15 +18,17 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 # Pieces of text whose ids a worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
+# Texts encoded before their ids are sent on.
+BATCH_ROWS = 500
 # A space before a visible character always starts a new pre-token.
 _INNER_SPACE = regex.compile(r" (?=\S)")
 _OTHER_SPACE = regex.compile(r" (?!\S)")
@@ -159,12 +161,15 @@ class Encoder(dict):
             self[piece] = ids
         return ids
 
-    def encode(self, text: str | None) -> np.ndarray:
+    def encode_bytes(self, text: str | None) -> bytes:
+        """Ids of a text, as int32 bytes."""
         if not text:
-            return np.empty(0, np.int32)
+            return b""
         pieces = _INNER_SPACE.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
-        ids = self.piece(pieces[0]) + b"".join(map(self.__getitem__, pieces[1:]))
-        return np.frombuffer(ids, np.int32)
+        return self.piece(pieces[0]) + b"".join(map(self.__getitem__, pieces[1:]))
+
+    def encode(self, text: str | None) -> np.ndarray:
+        return np.frombuffer(self.encode_bytes(text), np.int32)
 
 
 def read_vocabulary(path: str, pattern: str) -> Vocabulary:
@@ -180,22 +185,45 @@ def share_vocabulary(docs: DataFrame, path: str, pattern: str) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(read_vocabulary(path, pattern))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, so that long texts do not fill a worker's memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
+def _offsets(values: list[bytes], width: int) -> pa.Array:
+    return pa.array(np.cumsum([0, *map(len, values)]) // width, pa.int32())
+
+
 def encode(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """``docs`` with ``ids``, the token ids of ``text``."""
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode_text = vocabulary.value.encoder().encode
-        for texts in batches:
-            yield pd.Series([encode_text(text) for text in texts], dtype=object)
-    return docs.withColumn("ids", ids("text"))
+    kept = docs.drop("ids")
+    place = kept.columns.index("text")
+
+    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_text = vocabulary.value.encoder().encode_bytes
+        for part in _parts(batches):
+            found = [encode_text(text.as_py()) for text in part.column(place)]
+            values = pa.array(np.frombuffer(b"".join(found), np.int32))
+            yield part.append_column("ids", pa.ListArray.from_arrays(_offsets(found, 4), values))
+
+    return kept.mapInArrow(ids, StructType([*kept.schema, StructField(
+        "ids", ArrayType(IntegerType()))]))
 
 
 def decode(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """``docs`` with ``decoded``, the bytes that ``ids`` stand for (null: none)."""
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    kept = docs.drop("decoded")
+    place = kept.columns.index("ids")
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = vocabulary.value.tokens.__getitem__
-        for rows in batches:
-            yield pd.Series([b"" if ids is None else b"".join(map(token, ids.tolist()))
-                             for ids in rows], dtype=object)
-    return docs.withColumn("decoded", decoded("ids"))
+        for part in _parts(batches):
+            texts = [b"" if ids.values is None else
+                     b"".join(map(token, ids.values.to_numpy(zero_copy_only=False).tolist()))
+                     for ids in part.column(place)]
+            yield part.append_column("decoded", pa.array(texts, pa.binary()))
+
+    return kept.mapInArrow(decoded, StructType([*kept.schema, StructField(
+        "decoded", BinaryType())]))
