@@ -33,7 +33,9 @@ RUN_WORDS = 20
 # Words of a sentence that is not cut, and how rarely a longer one is. No piece
 # has more than twice as many words.
 SENTENCE_WORDS = 12
-CUT_ONE_IN = 6
+CUT_ONE_IN = 8
+# Low bits of a place that hold the number of a sentence.
+_START = (1 << 28) - 1
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*\s*|[.!?\n]+\s*")
 _WORD = re.compile(r"\s*\S+\s*")
 
@@ -111,14 +113,20 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     keyed = (with_row_key(docs).drop("_row_b")
              .withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1))))
     keyed.select("_id", "_row_a", _hashes("text").alias("runs")).write.parquet(path)
+    # Place of a run within the documents of an id: part of the row's hash, then the start.
+    place = F.col("_row_a").bitwiseAND(F.lit(~_START)).bitwiseOR(F.col("start").cast("bigint"))
     places = (docs.sparkSession.read.parquet(path)
-              .select("_id", "_row_a", F.posexplode("runs").alias("start", "run")))
-    place = F.struct("_id", "_row_a", "start")
-    first = (places.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .filter("first != last").select("run", "first"))
-    later = (places.join(first, "run").filter(place != F.col("first"))
-             .groupBy("_id", "_row_a").agg(F.collect_set("start").alias("_starts")))
-    return (keyed.join(later, ["_id", "_row_a"], "left")
+              .select("_id", "_row_a", F.posexplode("runs").alias("start", "run"))
+              .select("run", "_id", place.alias("place")))
+    first = (places.groupBy("run")
+             .agg(F.min(F.struct("_id", "place")).alias("first"), F.count(F.lit(1)).alias("found"))
+             .filter("found > 1").select("run", "first"))
+    later = (places.join(first, "run").filter(F.struct("_id", "place") != F.col("first"))
+             .groupBy("_id", F.col("place").bitwiseAND(F.lit(~_START)).alias("_row"))
+             .agg(F.collect_set(F.col("place").bitwiseAND(F.lit(_START)).cast("int"))
+                  .alias("_starts")))
+    keyed = keyed.withColumn("_row", F.col("_row_a").bitwiseAND(F.lit(~_START)))
+    return (keyed.join(later, ["_id", "_row"], "left")
             .withColumn("text", _cut("text", "_starts"))
             .withColumn("removed_runs", F.coalesce(F.size("_starts"), F.lit(0)))
             .select(*[name for name in docs.columns if name != "removed_runs"], "removed_runs"))
