@@ -167,10 +167,12 @@ def feed_horizons(catalog: Catalog, earliest_since, tenant_ids=None,
     a copy counts as new at its own availability date when that date is
     its title's earliest; it counts as recovered up to its latest exit from
     a lost status; a title with nothing active is deleted up to its latest
-    deletion, or forever when every copy is terminal. Horizons are exact
-    for every ``S >= earliest_since``, the bound used to prune the history
-    scan. Replaying a month of daily runs therefore costs one pass.
+    deletion, or forever when every copy is terminal. Only horizons on or
+    after ``earliest_since`` are returned, and these are exact; the bound
+    prunes the history scan, the titles and their identifiers. Replaying a
+    month of daily runs therefore costs one pass.
     """
+    recent = F.col("horizon") >= ts_lit(earliest_since)
     inputs = FeedInputs(catalog, FOREVER, tenant_ids, policy)
     eligible = inputs.scoped.filter(is_eligible(policy))
     last_lost = broadcast_if_small(
@@ -179,31 +181,39 @@ def feed_horizons(catalog: Catalog, earliest_since, tenant_ids=None,
         .groupBy("item_id").agg(F.max("changed_at").alias("last_lost_at")), MAX_RECENT_ROWS)
     new_h = (inputs.rollup
              .filter(F.col("eligible_first_at") == F.col("title_first_at"))
-             .select("tenant_id", "title_id", F.col("title_first_at").alias("horizon")))
+             .select("tenant_id", "title_id", F.col("title_first_at").alias("horizon"))
+             .filter(recent))
     recovered_h = (eligible.filter(F.col("item_status_id").isin(list(policy.circulating)))
                    .join(last_lost, "item_id")
                    .select("tenant_id", "title_id", F.col("last_lost_at").alias("horizon")))
-    add_titles_h = (new_h.unionByName(recovered_h)
-                    .groupBy("tenant_id", "title_id").agg(F.max("horizon").alias("horizon"))
-                    .join(catalog.bib_records.select("title_id"), "title_id", "left_semi"))
+    add_titles_h = reliable_checkpoint(
+        new_h.unionByName(recovered_h)
+        .groupBy("tenant_id", "title_id").agg(F.max("horizon").alias("horizon")))
+    titles = restrict_to_keys(catalog.bib_records.select("title_id"), add_titles_h, "title_id",
+                              MAX_RECENT_ROWS)
+    add_titles_h = add_titles_h.join(titles, "title_id", "left_semi")
     del_horizon = F.when(
         F.col("active") == 0,
         F.when(F.col("terminal") == F.col("total"), ts_lit(FOREVER))
         .otherwise(F.col("last_deleted_at")))
-    del_titles_h = (inputs.rollup
-                    .select("tenant_id", "title_id", del_horizon.alias("horizon"))
-                    .filter(F.col("horizon").isNotNull()))
+    del_titles_h = reliable_checkpoint(
+        inputs.rollup.select("tenant_id", "title_id", del_horizon.alias("horizon"))
+        .filter(recent))
 
-    def rows(titles: DataFrame, numbers: DataFrame, operation: str) -> DataFrame:
-        return (titles.join(numbers, "title_id")
+    def numbers(titles: DataFrame) -> DataFrame:
+        return restrict_to_keys(catalog.bib_control_numbers, titles, "title_id",
+                                MAX_RECENT_ROWS)
+
+    def rows(titles: DataFrame, valid: DataFrame, operation: str) -> DataFrame:
+        return (titles.join(valid, "title_id")
                 .groupBy("tenant_id",
                          format_number(F.col("number")).alias("oclc_number"))
                 .agg(F.max("horizon").alias("horizon"))
                 .withColumn("operation", F.lit(operation)))
 
-    ids = catalog.bib_control_numbers
-    return (rows(add_titles_h, canonical_identifier(ids, policy.add_prefix_case_sensitive), ADD)
-            .unionByName(rows(del_titles_h, normalize_identifiers(ids), DELETE))
+    smallest = canonical_identifier(numbers(add_titles_h), policy.add_prefix_case_sensitive)
+    return (rows(add_titles_h, smallest, ADD)
+            .unionByName(rows(del_titles_h, normalize_identifiers(numbers(del_titles_h)), DELETE))
             .select("tenant_id", "operation", "oclc_number", "horizon"))
 
 

@@ -11,13 +11,14 @@ month of full jobs.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.model import (DEFAULT_POLICY, Catalog, StatusPolicy, date_lit,
                              default_since, to_date, ts_lit)
-from shelfsync.operators.feeds import ADD, DELETE, feed_horizons, feeds_at
+from shelfsync.operators.feeds import ADD, DELETE, feed_horizons
 from shelfsync.operators.scope import member_systems
 from shelfsync.plans.sync import tenant_operations
 from shelfsync.sources.files import FileSystem
@@ -52,19 +53,17 @@ def lookback_comparison(catalog: Catalog, run_date, lookbacks=(2, 7),
     """(tenant_id, lookback_days, add_rows, delete_rows) for each look-back."""
     sinces = {days: default_since(run_date, days) for days in lookbacks}
     horizons = feed_horizons(catalog, min(sinces.values()), policy=policy)
-    counted = None
-    for days, since in sinces.items():
-        part = (feeds_at(horizons, since).groupBy("tenant_id")
-                .agg(F.count_if(F.col("operation") == ADD).alias("add_rows"),
-                     F.count_if(F.col("operation") == DELETE).alias("delete_rows"))
-                .withColumn("lookback_days", F.lit(days)))
-        counted = part if counted is None else counted.unionByName(part)
-    grid = (member_systems(catalog.org_units)
-            .withColumn("lookback_days", F.explode(F.array(*[F.lit(d) for d in lookbacks]))))
-    return (grid.join(counted, ["tenant_id", "lookback_days"], "left")
-            .select("tenant_id", F.col("lookback_days").cast("int"),
-                    F.coalesce("add_rows", F.lit(0)).cast("bigint").alias("add_rows"),
-                    F.coalesce("delete_rows", F.lit(0)).cast("bigint").alias("delete_rows")))
+    listed = {days: F.col("horizon") >= ts_lit(since) for days, since in sinces.items()}
+    counted = horizons.groupBy("tenant_id").agg(*[
+        F.count_if((F.col("operation") == operation) & listed[days]).alias(f"{operation}_{days}")
+        for days in listed for operation in (ADD, DELETE)])
+    per_lookback = F.explode(F.array(*[
+        F.struct(F.lit(days).cast("int").alias("lookback_days"),
+                 *[F.coalesce(f"{operation}_{days}", F.lit(0)).cast("bigint").alias(name)
+                   for operation, name in ((ADD, "add_rows"), (DELETE, "delete_rows"))])
+        for days in listed]))
+    return (member_systems(catalog.org_units).join(counted, "tenant_id", "left")
+            .select("tenant_id", per_lookback.alias("counts")).select("tenant_id", "counts.*"))
 
 
 def feed_delta(catalog: Catalog, first_run, second_run, lookback_days: int = 2,
@@ -81,6 +80,7 @@ def feed_delta(catalog: Catalog, first_run, second_run, lookback_days: int = 2,
 
 
 REGISTERED_SCHEMA = "tenant_id int, oclc_number string, added_on date"
+APPLIED_SCHEMA = "run_date date, folder string"
 
 
 def apply_feed_run(registered: DataFrame, adds: DataFrame, deletes: DataFrame,
@@ -127,43 +127,60 @@ def fold_feed_runs(registered: DataFrame, events: DataFrame) -> DataFrame:
     return kept.unionByName(added)
 
 
+def _applied_runs(spark: SparkSession, store: str) -> dict[dt.date, str]:
+    """Applied run dates and the folder that holds the set after each stretch of them."""
+    path = f"{store}/applied"
+    if not FileSystem(spark, store).exists(path):
+        return {}
+    return {r.run_date: r.folder for r in spark.read.schema(APPLIED_SCHEMA).parquet(path).collect()}
+
+
+def _record_runs(spark: SparkSession, store: str, days: list[dt.date], folder: str) -> None:
+    (spark.createDataFrame([(day, folder) for day in days], APPLIED_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{store}/applied"))
+
+
 def registered_holdings_merge(spark: SparkSession, catalog: Catalog, first, last,
                               store_dir: str, lookback_days: int = 2,
                               policy: StatusPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Maintain the registered set by applying each run date's feeds in order.
-
-    The store is a ledger: ``<store>/registered/through=<date>`` holds the set
-    after every run up to that date, and ``<store>/applied`` lists the
-    applied run dates. Dates already applied are skipped, so a rerun over
-    the same range changes nothing; the remaining dates (which must follow
-    the last applied one) are applied together by ``fold_feed_runs`` from
-    one pass over the catalog, and written as one new version.
+    """The registered set after the runs of ``first`` to ``last``, kept in a ledger.
+
+    ``<store>/registered`` holds one folder for each stretch of run dates
+    applied together, ``<store>/applied`` lists the dates with the folder that
+    holds the set after them. A stretch counts once its dates are listed, so a
+    run that stopped between the two writes is simply repeated. Dates already
+    applied are skipped; new ones must follow the latest. A range that ends
+    before the latest applied date returns the set as it was then.
     """
     store = store_dir.rstrip("/")
     first_d, last_d = to_date(first), to_date(last)
-    applied_path = f"{store}/applied"
-    applied: set[dt.date] = set()
-    if FileSystem(spark, store).exists(applied_path):
-        applied = {r.run_date for r in spark.read.parquet(applied_path).collect()}
-    latest = max(applied) if applied else None
-
-    def version(day: dt.date) -> str:
-        return f"{store}/registered/through={day:%Y-%m-%d}"
-
+    applied = _applied_runs(spark, store)
+    latest = max(applied, default=None)
     days = [first_d + dt.timedelta(days=n) for n in range((last_d - first_d).days + 1)]
     todo = [d for d in days if d not in applied]
-    if not todo:
-        return spark.read.parquet(version(latest)).select("tenant_id", "oclc_number", "added_on")
-    if latest is not None and todo[0] < latest:
+    if todo and latest is not None and todo[0] < latest:
         raise ValueError(f"run date {todo[0]} comes before the applied {latest}")
-    current = (spark.read.parquet(version(latest)) if latest is not None
+    # The newest stored set that holds no later run than the last one asked for.
+    ends: dict[str, dt.date] = {}
+    for day, folder in applied.items():
+        ends[folder] = max(day, ends.get(folder, day))
+    stored = max(((end, folder) for folder, end in ends.items() if end <= last_d), default=None)
+    current = (spark.read.parquet(f"{store}/registered/{stored[1]}") if stored
                else spark.createDataFrame([], REGISTERED_SCHEMA))
-    horizons = feed_horizons(catalog, default_since(todo[0], lookback_days), policy=policy)
-    events = feed_run_events(horizons, todo[0], todo[-1], lookback_days)
-    fold_feed_runs(current, events).write.mode("errorifexists").parquet(version(todo[-1]))
-    spark.createDataFrame([(d,) for d in todo], "run_date date") \
-        .write.mode("append").parquet(applied_path)
-    return spark.read.parquet(version(todo[-1])).select("tenant_id", "oclc_number", "added_on")
+    missing = sorted(d for d in {*applied, *todo}
+                     if d <= last_d and (stored is None or d > stored[0]))
+    if not missing:
+        return current.select("tenant_id", "oclc_number", "added_on")
+    horizons = feed_horizons(catalog, default_since(missing[0], lookback_days), policy=policy)
+    after = fold_feed_runs(current, feed_run_events(horizons, missing[0], missing[-1],
+                                                    lookback_days))
+    if not todo:
+        return after.select("tenant_id", "oclc_number", "added_on")
+    folder = f"{todo[0]}-to-{todo[-1]}-{uuid.uuid4().hex}"
+    after.write.parquet(f"{store}/registered/{folder}")
+    _record_runs(spark, store, todo, folder)
+    return (spark.read.parquet(f"{store}/registered/{folder}")
+            .select("tenant_id", "oclc_number", "added_on"))
 
 
 def holdings_drift(registered: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import golden_catalog
@@ -87,3 +88,38 @@ def test_ledger_in_two_steps_equals_one_step_and_daily_application(spark, tmp_pa
     assert sorted(map(tuple, one_step.collect())) == expected
     applied = spark.read.parquet(str(tmp_path / "split" / "applied"))
     assert sorted(r.run_date for r in applied.collect()) == list(_days())
+
+
+def test_ledger_survives_a_stop_between_its_writes(spark, tmp_path, monkeypatch):
+    catalog, store = golden_catalog(spark), str(tmp_path / "store")
+    record = replay._record_runs
+
+    def stop(*args):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(replay, "_record_runs", stop)
+    with pytest.raises(OSError):
+        replay.registered_holdings_merge(spark, catalog, FIRST, LAST, store)
+    monkeypatch.setattr(replay, "_record_runs", record)
+    got = replay.registered_holdings_merge(spark, catalog, FIRST, LAST, store)
+    whole = replay.registered_holdings_merge(spark, catalog, FIRST, LAST, str(tmp_path / "whole"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect())) != []
+
+
+def test_ledger_returns_the_set_of_an_earlier_range(spark, tmp_path):
+    catalog, middle = golden_catalog(spark), dt.date(2024, 3, 10)
+    store = str(tmp_path / "store")
+    later = replay.registered_holdings_merge(spark, catalog, FIRST, LAST, store)
+    earlier = replay.registered_holdings_merge(spark, catalog, FIRST, middle, store)
+    alone = replay.registered_holdings_merge(spark, catalog, FIRST, middle, str(tmp_path / "one"))
+    assert sorted(map(tuple, earlier.collect())) == sorted(map(tuple, alone.collect()))
+    assert sorted(map(tuple, earlier.collect())) != sorted(map(tuple, later.collect()))
+
+
+def test_horizons_are_exact_and_start_at_the_earliest_date(spark):
+    catalog, earliest = golden_catalog(spark), dt.datetime(2024, 3, 6)
+    horizons = feeds.feed_horizons(catalog, earliest)
+    assert horizons.filter(F.col("horizon") < F.lit(earliest)).count() == 0
+    whole = feeds.feed_horizons(catalog, dt.datetime(1990, 1, 1))
+    assert sorted(map(tuple, horizons.collect())) == sorted(
+        tuple(r) for r in whole.collect() if r.horizon >= earliest)
