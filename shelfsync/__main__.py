@@ -1,7 +1,8 @@
 """Command line: run the consortium sync or one report over a folder of tables.
 
     python -m shelfsync sync --tables DIR --out DIR [--run-date YYYY-MM-DD]
-                             [--since "YYYY-MM-DD HH:MM"] [--tenant ID] [--no-deliver]
+                             [--since YYYY-MM-DD] [--tenant ID] [--settings FILE.json]
+                             [--no-deliver]
     python -m shelfsync report NAME --tables DIR --out DIR
 """
 
@@ -14,6 +15,7 @@ from shelfsync.model import default_since, to_date
 from shelfsync.plans import sync
 from shelfsync.session import build_session
 from shelfsync.sources.catalog import load_catalog
+from shelfsync.sources.settings import read_settings_json
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -25,6 +27,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--run-date", default=None)
     run.add_argument("--since", default=None)
     run.add_argument("--tenant", type=int, default=None)
+    run.add_argument("--settings", default=None,
+                     help="JSON member list to use in place of the member_settings table")
     run.add_argument("--no-deliver", action="store_true",
                      help="mark every file 'disabled' in the manifest")
     report = sub.add_parser("report", help="write one report as parquet")
@@ -37,9 +41,11 @@ def main(argv: list[str] | None = None) -> None:
         import datetime as dt
         run_date = to_date(args.run_date) if args.run_date else dt.date.today()
         since = args.since or default_since(run_date)
-        result = sync.consortium_sync(spark, load_catalog(spark, args.tables), since, run_date,
-                                      args.out, tenant_id=args.tenant,
-                                      deliver=not args.no_deliver)
+        catalog = load_catalog(spark, args.tables, with_settings=not args.settings)
+        if args.settings:
+            catalog.member_settings = read_settings_json(spark, args.settings)
+        result = sync.consortium_sync(spark, catalog, since, run_date, args.out,
+                                      tenant_id=args.tenant, deliver=not args.no_deliver)
         result.manifest.show(truncate=False)
     else:
         getattr(jobs, args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)

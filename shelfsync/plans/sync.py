@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -132,11 +132,15 @@ def feed_lines(feeds: DataFrame, names: DataFrame) -> DataFrame:
 
 @dataclass
 class SyncResult:
-    """What a run wrote: the manifest rows and every file's lines."""
+    """What a run wrote: the manifest rows and every file's lines.
+
+    ``leftovers`` names what a resumed run found in its folder and didn't write.
+    """
 
     manifest: DataFrame
     lines: DataFrame
     manifest_file: str
+    leftovers: tuple[str, ...] = ()
 
 
 def manifest_file_name(run_date, tenant_id: int | None = None) -> str:
@@ -272,14 +276,19 @@ def scheduled_sync(spark: SparkSession, catalog: Catalog, run_at, out_dir: str,
 
 def resume_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_dir: str,
                 policy: StatusPolicy = DEFAULT_POLICY) -> SyncResult:
-    """Finish a stopped run so its folder ends as an uninterrupted run leaves it.
+    """Finish a stopped run: its feed files, rejects and manifest end complete.
 
-    Staging folders left by a stopped run of this library are removed, and
-    the run is repeated: every feed file is replaced whole by rename, so
-    partial or missing files are rewritten, and the manifest comes last.
+    The run is repeated. Every file is replaced whole by rename, so partial and
+    missing ones are made good, and the manifest comes last. Files of this run
+    date that the run doesn't write, and staging folders of stopped runs, are
+    named in ``leftovers`` and stay where they are: the library deletes nothing
+    that another run has made.
     """
-    fs = FileSystem(spark, out_dir)
-    for name in fs.list_names(out_dir):
-        if name.startswith(STAGING_PREFIX):
-            fs.remove_tree(f"{out_dir.rstrip('/')}/{name}")
-    return consortium_sync(spark, catalog, since, run_date, out_dir, policy=policy)
+    result = consortium_sync(spark, catalog, since, run_date, out_dir, policy=policy)
+    written = {r.file_name for r in result.manifest.select("file_name").collect()}
+    stamp = f".{run_stamp(run_date)}."
+    leftovers = [name for name in FileSystem(spark, out_dir).list_names(out_dir)
+                 if name.startswith(STAGING_PREFIX)
+                 or (stamp in name and name.endswith(tuple(FILE_SUFFIX.values()))
+                     and name not in written)]
+    return replace(result, leftovers=tuple(sorted(leftovers)))

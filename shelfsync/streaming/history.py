@@ -3,19 +3,21 @@
 Files may arrive in any order, and an overlapping extract may deliver a row
 again, always as an identical copy. Every job here
 
-* writes each micro-batch to a partition of its own, without the entries that
-  other batches have landed before; repeats share ``recorded_at``, so only that
-  span of the landed entries is read,
+* adds each micro-batch to a partition of its own, without the entries that
+  have landed before; repeats share ``recorded_at``, so only that span of the
+  landed entries is read,
 * keeps its progress in a checkpoint folder, so a stopped job resumes where it
-  stopped; a batch that runs again replaces its own partition,
+  stopped; a batch that runs again adds only what it had not landed yet,
 * keeps counts as additive changes of each batch, computed from the entries
-  that the batch landed. Reading a count adds its changes up.
+  that the batch landed. A batch that runs again writes its changes anew, and
+  the latest finished ones count. Reading a count adds its changes up.
 
 No entry is ever too late, and none is counted twice.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from shelfsync.model import DEFAULT_POLICY, StatusPolicy, ts_lit
 from shelfsync.operators.history import HISTORY_COLUMNS
 from shelfsync.sources.catalog import SCHEMAS
+from shelfsync.sources.files import FileSystem
 
 
 def history_stream(spark: SparkSession, source: str,
@@ -35,14 +38,14 @@ def history_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
-def _unseen(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
-    """Entries of a batch, each once, that no other batch has landed."""
+def _unseen(batch: DataFrame, table_dir: str) -> DataFrame:
+    """Entries of a batch, each once, that have not landed yet."""
     first, last = batch.agg(F.min("recorded_at"), F.max("recorded_at")).first()
     arrived = F.col("recorded_at")
     span = arrived.isNull() if first is None else (
         arrived.isNull() | arrived.between(F.lit(first), F.lit(last)))
     landed = (batch.sparkSession.read.parquet(table_dir)
-              .filter((F.col("batch_id") != batch_id) & span).select("history_id"))
+              .filter(span).select("history_id"))
     return (batch.select(*HISTORY_COLUMNS).dropDuplicates(["history_id"])
             .join(landed, "history_id", "left_anti").select(*HISTORY_COLUMNS))
 
@@ -57,7 +60,7 @@ def _land(stream: DataFrame, table_dir: str, checkpoint_dir: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{table_dir}/batch_id={batch_id}"
-        _unseen(batch, batch_id, table_dir).write.mode("overwrite").parquet(path)
+        _unseen(batch, table_dir).write.mode("append").parquet(path)
         if after is not None:
             after(batch.sparkSession.read.parquet(path), batch_id)
 
@@ -80,11 +83,23 @@ def _maintain(stream: DataFrame, changes: Callable[[DataFrame], DataFrame], tabl
               checkpoint_dir: str) -> None:
     """Land entries and, for each batch, the changes they make to the counts."""
     def write(landed: DataFrame, batch_id: int) -> None:
-        changes(landed).write.mode("overwrite").parquet(
-            f"{table_dir}/changes/batch_id={batch_id}")
+        changes(landed).write.parquet(
+            f"{table_dir}/changes/batch_id={batch_id}/written={time.time_ns():020d}")
     _land(stream, f"{table_dir}/entries", checkpoint_dir, write)
 
 
+def _changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest finished changes of every batch."""
+    root = f"{table_dir}/changes"
+    files = FileSystem(spark, root)
+    latest = []
+    for batch in files.list_names(root):
+        done = [name for name in files.list_names(f"{root}/{batch}")
+                if files.exists(f"{root}/{batch}/{name}/_SUCCESS")]
+        latest += [f"{root}/{batch}/{max(done)}"] if done else []
+    return spark.read.parquet(*latest)
+
+
 def maintain_recovery_events(stream: DataFrame, since, table_dir: str, checkpoint_dir: str,
                              policy: StatusPolicy = DEFAULT_POLICY) -> None:
     """Per item: first exit from a lost status since ``since``, and how many."""
@@ -101,7 +116,7 @@ def recovery_events(spark: SparkSession, table_dir: str) -> DataFrame:
     Passed to the feeds as ``recent_exits``, it answers the ADD recovery
     test for any since on or after the stream's own, without a history scan.
     """
-    return (spark.read.parquet(f"{table_dir}/changes").groupBy("item_id")
+    return (_changes(spark, table_dir).groupBy("item_id")
             .agg(F.min("first_event_at").alias("first_event_at"),
                  F.sum("events").alias("events"), F.max("last_event_at").alias("last_event_at")))
 
@@ -115,7 +130,7 @@ def maintain_history_windows(stream: DataFrame, table_dir: str, checkpoint_dir:
 
 def history_windows(spark: SparkSession, table_dir: str) -> DataFrame:
     """(window_start, branch_id, changes, items) from the maintained state."""
-    current = (spark.read.parquet(f"{table_dir}/changes").groupBy("day", "branch_id", "item_id")
+    current = (_changes(spark, table_dir).groupBy("day", "branch_id", "item_id")
                .agg(F.sum("changes").alias("changes")))
     return (current.groupBy("day", "branch_id")
             .agg(F.sum("changes").cast("bigint").alias("changes"),
@@ -141,7 +156,7 @@ def maintain_terminal_transitions(stream: DataFrame, scoped: DataFrame, table_di
 
 
 def terminal_transitions(spark: SparkSession, table_dir: str) -> DataFrame:
-    current = (spark.read.parquet(f"{table_dir}/changes").groupBy("tenant_id", "day", "item_id")
+    current = (_changes(spark, table_dir).groupBy("tenant_id", "day", "item_id")
                .agg(F.sum("transitions").alias("transitions")))
     return (current.groupBy("tenant_id", "day")
             .agg(F.sum("transitions").cast("bigint").alias("transitions"),
