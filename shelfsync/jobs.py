@@ -61,6 +61,13 @@ def _scoped(spark: SparkSession, root: str) -> DataFrame:
                               sources.read_table(spark, root, "org_units"))
 
 
+def tenant_scope_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Items that moved to another member system since an earlier run."""
+    return scope.tenant_scope_changes(*[
+        sources.read_table(spark, root, name)
+        for name in ("prior_items", "prior_org_units", "item_records", "org_units")])
+
+
 # ---- ADD building blocks -------------------------------------------------------
 
 def first_availability(spark: SparkSession, root: str) -> DataFrame:

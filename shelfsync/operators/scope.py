@@ -54,6 +54,26 @@ def scope_items(items: DataFrame, org_units: DataFrame) -> DataFrame:
                                                  "branch_id")
 
 
+def tenant_scope_changes(prior_items: DataFrame, prior_org_units: DataFrame, items: DataFrame,
+                         org_units: DataFrame) -> DataFrame:
+    """Items that belonged to one member at an earlier run and to another one now.
+
+    Either the item was assigned to another member's branch or its branch moved.
+    Each side is scoped by the organization tree of its own time; only narrow
+    rows are joined. ``title_id`` is today's.
+    """
+    before = scope_items(prior_items, prior_org_units).select(
+        "item_id", F.col("tenant_id").alias("from_tenant_id"),
+        F.col("branch_id").alias("from_branch_id"))
+    now = scope_items(items, org_units).select(
+        "item_id", "title_id", F.col("tenant_id").alias("to_tenant_id"),
+        F.col("branch_id").alias("to_branch_id"))
+    return (before.join(now, "item_id")
+            .filter(F.col("from_tenant_id") != F.col("to_tenant_id"))
+            .select("item_id", "title_id", "from_tenant_id", "to_tenant_id", "from_branch_id",
+                    "to_branch_id").distinct())
+
+
 def excluded_subunit_items(items: DataFrame, org_units: DataFrame) -> DataFrame:
     """Items no feed can see, with the reason their location is out of scope."""
     units = broadcast_if_small(

@@ -42,6 +42,12 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("collection_id_add", _S), ("collection_id_del", _S)),
 }
 
+# What an earlier run landed, with the columns the feeds use.
+SCHEMAS["prior_org_units"] = SCHEMAS["org_units"]
+SCHEMAS["prior_items"] = _schema(
+    ("item_id", _L), ("title_id", _L), ("branch_id", _I), ("first_available_at", _TS),
+    ("item_status_id", _I), ("record_status_id", _I), ("record_status_at", _TS), ("is_ill", _B))
+
 CATALOG_TABLES = ("org_units", "item_statuses", "record_statuses", "bib_records",
                   "bib_control_numbers", "item_records", "item_history")
 

@@ -8,7 +8,8 @@ import pytest
 from shelfsync import jobs, oracles
 
 TABLES = ["org_units", "item_statuses", "record_statuses", "member_settings", "bib_records",
-          "bib_control_numbers", "item_records", "item_history"]
+          "bib_control_numbers", "item_records", "item_history",
+          "prior_items", "prior_org_units"]
 
 
 def _norm(value):
