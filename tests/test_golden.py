@@ -100,7 +100,11 @@ def test_rerun_overwrites_and_resume_repairs(spark, catalog, out_dir):
     (folder / ".staging-stopped" / "file_id=0").mkdir(parents=True)
     (folder / ".staging-stopped" / "file_id=0" / "part-0.txt").write_text("LSN")
     resumed = sync.resume_sync(spark, catalog, SINCE, RUN_DATE, out_dir)
-    assert {p.name: p.read_bytes() for p in folder.iterdir()} == before
+    # What another run made is named, not deleted; all else is as before.
+    assert resumed.leftovers == (".staging-stopped",)
+    assert (folder / ".staging-stopped" / "file_id=0" / "part-0.txt").read_text() == "LSN"
+    assert {p.name: p.read_bytes() for p in folder.iterdir() if p.is_file()} == before
+    assert {p.name for p in folder.iterdir() if p.is_dir()} == {".staging-stopped"}
     assert sorted(map(tuple, resumed.manifest.collect())) == \
         sorted(map(tuple, first.manifest.collect()))
 
