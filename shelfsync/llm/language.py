@@ -14,7 +14,7 @@ column named like an added one is replaced.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +35,7 @@ LEAST_SHARE = 1e-6
 CALIBRATION_TEXTS = 4_000
 # Bits per character that a text may need beyond the calibration texts.
 MARGIN = 2.0
-# Characters looked up at a time.
+# Characters counted or looked up at a time.
 BLOCK = 1_000_000
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -148,25 +148,40 @@ def _fold(windows: np.ndarray) -> np.ndarray:
     return values
 
 
+def _blocks(texts: Iterable[str | None]) -> Iterator[list[np.ndarray]]:
+    """Code points of all texts with letters, in lists of about ``BLOCK`` characters."""
+    held: list[np.ndarray] = []
+    size = 0
+    for codes in map(_letters, texts):
+        if not len(codes):
+            continue
+        held.append(codes)
+        size += len(codes)
+        if size >= BLOCK:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of the longest grams of each batch, by language."""
+    """Counts of the longest grams by language, block by block."""
     for batch in batches:
         for language, texts in batch.groupby("lang")["text"]:
-            found = [codes for codes in map(_letters, texts) if len(codes)]
-            if not found:
-                continue
-            codes = np.concatenate(found)
-            hashes = np.concatenate([_grams(c, ORDER) for c in found])
-            counts = np.array([len(c) - ORDER + 1 for c in found])
-            places = np.arange(len(hashes)) + np.repeat(np.arange(len(found)) * (ORDER - 1),
-                                                        counts)
-            order = np.argsort(hashes)
-            ordered = hashes[order]
-            first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-            windows = np.ascontiguousarray(codes[places[order[first]][:, None] + np.arange(ORDER)])
-            grams = [row.tobytes().decode("utf-32-le", "replace") for row in windows]
-            yield pd.DataFrame({"lang": language, "gram": grams,
-                                "count": np.diff(np.append(first, len(ordered)))})
+            for found in _blocks(texts):
+                codes = np.concatenate(found)
+                hashes = np.concatenate([_grams(c, ORDER) for c in found])
+                counts = np.array([len(c) - ORDER + 1 for c in found])
+                places = np.arange(len(hashes)) + np.repeat(np.arange(len(found)) * (ORDER - 1),
+                                                            counts)
+                order = np.argsort(hashes)
+                ordered = hashes[order]
+                first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+                windows = np.ascontiguousarray(
+                    codes[places[order[first]][:, None] + np.arange(ORDER)])
+                grams = [row.tobytes().decode("utf-32-le", "replace") for row in windows]
+                yield pd.DataFrame({"lang": language, "gram": grams,
+                                    "count": np.diff(np.append(first, len(ordered)))})
 
 
 def _statistics(counts: DataFrame) -> pd.DataFrame:
