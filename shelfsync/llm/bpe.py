@@ -81,18 +81,12 @@ class PerfectHash:
         return self.ids[slot] if self.keys[slot] == key else -1
 
 
-class Vocabulary:
-    """Tokens by rank, with the perfect hash and the pairs that merge."""
+class Merges:
+    """The pairs of tokens that merge, by the rank of what they make."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
-        self.pattern = pattern
-        self._encoder: Encoder | None = None
-        self.whole = PerfectHash(ranks)
-        self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
+    def __init__(self, ranks: dict[bytes, int]) -> None:
         self.bytes = [ranks.get(bytes([value]), -1) for value in range(256)]
-        self.span = len(self.tokens)
+        self.span = max(ranks.values(), default=-1) + 1
         self.pairs = {ranks[token[:cut]] * self.span + ranks[token[cut:]]: rank
                       for token, rank in ranks.items() for cut in range(1, len(token))
                       if token[:cut] in ranks and token[cut:] in ranks}
@@ -126,6 +120,19 @@ class Vocabulary:
                 heapq.heappush(heap, new * size + prior)
         return [value for value in ids if value >= 0]
 
+
+class Vocabulary:
+    """Tokens by rank, with the perfect hash and the pairs that merge."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
+        self.pattern = pattern
+        self._encoder: Encoder | None = None
+        self.whole = PerfectHash(ranks)
+        self.merges = Merges(ranks)
+        self.tokens = [b""] * self.merges.span
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
+
     def encoder(self) -> Encoder:
         """The encoder of this process; what it remembers serves all its tasks."""
         if self._encoder is None:
@@ -134,11 +141,15 @@ class Vocabulary:
 
 
 class Encoder(dict):
-    """Ids of pieces that follow a space, as int32 bytes, computed when first asked for."""
+    """Ids of pieces that follow a space, as int32 bytes, computed when first asked for.
+
+    It refers to parts of the vocabulary only, so that both leave a worker's
+    memory as soon as Spark drops the vocabulary there.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
-        self.vocabulary = vocabulary
+        self.find, self.merge = vocabulary.whole.get, vocabulary.merges.merge
         self.split = regex.compile(vocabulary.pattern).findall
 
     def piece(self, text: str) -> bytes:
@@ -147,8 +158,8 @@ class Encoder(dict):
 
     def token(self, token: bytes) -> bytes:
         """Ids of one pre-token."""
-        whole = self.vocabulary.whole.get(token)
-        return array("i", self.vocabulary.merge(token) if whole < 0 else (whole,)).tobytes()
+        whole = self.find(token)
+        return array("i", self.merge(token) if whole < 0 else (whole,)).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
         if piece.isalpha():
