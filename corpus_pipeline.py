@@ -45,11 +45,13 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, source, n_tokens and ids of every document, checked by decoding them."""
     vocabulary = bpe.share_vocabulary(
         docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), SPLIT_PATTERN)
-    encoded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text"), vocabulary),
+    encoded = bpe.encode(docs.select("doc_id", "source", "text"), vocabulary)
+    # A digest stands for the text from here on, so that only ids travel to be decoded.
+    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
+    decoded = bpe.decode(encoded.select("doc_id", "source", "ids", digest.alias("digest")),
                          vocabulary)
-    exact = F.coalesce(F.col("text"), F.lit("")).cast("binary") == F.col("decoded")
-    return encoded.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids",
-                          exact.alias("decodes"))
+    return decoded.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids",
+                          (F.sha2("decoded", 256) == F.col("digest")).alias("decodes"))
 
 
 STAGES = [
