@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from shelfsync.session import reliable_checkpoint
 
@@ -28,9 +29,6 @@ UNKNOWN = "und"
 ORDER = 4
 # Absolute discount of each count.
 DISCOUNT = 0.75
-# A gram rarer than this share of its language's text is left out, so no
-# language keeps more than its inverse.
-LEAST_SHARE = 1e-6
 # Training texts, chosen by hash, on which the rejection threshold is set.
 CALIBRATION_TEXTS = 4_000
 # Bits per character that a text may need beyond the calibration texts.
@@ -56,37 +54,45 @@ def _grams(codes: np.ndarray, order: int, end: int = ORDER) -> np.ndarray:
     return values
 
 
+@dataclass
+class Terms:
+    """Values of grams, sorted by hash, with a row for each language that has one."""
+
+    hashes: np.ndarray
+    languages: np.ndarray
+    values: np.ndarray
+
+    def of(self, wanted: np.ndarray, languages: int, absent: float) -> np.ndarray:
+        """The values of the wanted hashes, with a column for each language."""
+        result = np.full((len(wanted), languages), absent)
+        first = np.searchsorted(self.hashes, wanted)
+        found = np.searchsorted(self.hashes, wanted, "right") - first
+        rows = np.repeat(np.arange(len(wanted)), found)
+        at = np.arange(len(rows)) + np.repeat(first - np.cumsum(found) + found, found)
+        result[rows, self.languages[at]] = self.values[at]
+        return result
+
+
 @dataclass
 class LanguageModel:
-    """Sorted gram hashes of every order, with a column for each language.
+    """Kneser-Ney terms of every order, the shortest first.
 
     ``own`` holds a gram's discounted share of its context, ``back`` the weight
     that a context leaves to the next shorter one.
     """
 
     languages: list[str]
-    grams: list[np.ndarray]
-    own: list[np.ndarray]
-    contexts: list[np.ndarray]
-    back: list[np.ndarray]
+    own: list[Terms]
+    back: list[Terms]
     limits: np.ndarray
 
-    @staticmethod
-    def _rows(keys: np.ndarray, table: np.ndarray, wanted: np.ndarray,
-              absent: float) -> np.ndarray:
-        if not len(keys):
-            return np.full((len(wanted), table.shape[1]), absent)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where((keys[at] == wanted)[:, None], table[at], absent)
-
     def costs(self, windows: np.ndarray) -> np.ndarray:
         """Bits that each language needs for the last of ``ORDER`` characters."""
         chance = np.full((len(windows), len(self.languages)), 1e-5)
         for order in range(1, ORDER + 1):
             tail = np.ascontiguousarray(windows[:, ORDER - order:])
-            own = self._rows(self.grams[order - 1], self.own[order - 1], _fold(tail), 0.0)
-            back = self._rows(self.contexts[order - 1], self.back[order - 1],
-                              _fold(tail[:, :-1]), 1.0)
+            own = self.own[order - 1].of(_fold(tail), len(self.languages), 0.0)
+            back = self.back[order - 1].of(_fold(tail[:, :-1]), len(self.languages), 1.0)
             chance = own + back * chance
         return -np.log2(chance)
 
@@ -184,11 +190,22 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                     "count": np.diff(np.append(first, len(ordered)))})
 
 
-def _statistics(counts: DataFrame) -> pd.DataFrame:
-    """(order, lang, gram, own, back): Kneser-Ney terms of every order.
+@F.pandas_udf(LongType())
+def _hashes(grams: pd.Series) -> pd.Series:
+    """Hash of each gram, as ``_grams`` makes it."""
+    sizes = grams.str.len().to_numpy(np.int64)
+    hashes = np.zeros(len(grams), np.uint64)
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        codes = np.frombuffer("".join(grams.iloc[at]).encode("utf-32-le"), np.uint32)
+        hashes[at] = _fold(codes.reshape(len(at), size))
+    return pd.Series(hashes.view(np.int64))
+
+
+def _statistics(counts: DataFrame) -> DataFrame:
+    """(order, is_context, lang, gram, value): Kneser-Ney terms of every order.
 
-    A shorter gram counts the distinct characters seen before it. Rows with a
-    null ``own`` describe a context.
+    A shorter gram counts the distinct characters seen before it.
     """
     parts = []
     grams = counts
@@ -197,53 +214,48 @@ def _statistics(counts: DataFrame) -> pd.DataFrame:
         totals = (grams.groupBy("lang", context.alias("context"))
                   .agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("kinds")))
         own = (grams.withColumn("context", context).join(totals, ["lang", "context"])
-               .select(F.lit(order).alias("order"), "lang", "gram",
-                       ((F.col("count") - DISCOUNT) / F.col("total")).alias("own"),
-                       F.lit(None).cast("double").alias("back")))
-        back = totals.select(F.lit(order).alias("order"), "lang", F.col("context").alias("gram"),
-                             F.lit(None).cast("double").alias("own"),
-                             (DISCOUNT * F.col("kinds") / F.col("total")).alias("back"))
+               .select(F.lit(order).alias("order"), F.lit(False).alias("is_context"), "lang",
+                       "gram", ((F.col("count") - DISCOUNT) / F.col("total")).alias("value")))
+        back = totals.select(F.lit(order).alias("order"), F.lit(True).alias("is_context"), "lang",
+                             F.col("context").alias("gram"),
+                             (DISCOUNT * F.col("kinds") / F.col("total")).alias("value"))
         parts += [own, back]
         grams = (grams.groupBy("lang", F.expr(f"right(gram, {order - 1})").alias("gram"))
                  .agg(F.count(F.lit(1)).alias("count")))
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
-    return rows.toPandas()
+    return rows
 
 
-def _table(rows: pd.DataFrame, value: str, languages: list[str],
-           absent: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the grams, and their values with a column per language."""
-    codes = np.array([list(map(ord, gram)) for gram in rows["gram"]], np.uint32)
-    hashes = _fold(codes.reshape(len(rows), -1))
-    keys, at = np.unique(hashes, return_inverse=True)
-    table = np.full((len(keys), len(languages)), absent)
-    table[at, np.searchsorted(languages, rows["lang"])] = rows[value]
-    return keys, table
+def _terms(rows: pd.DataFrame) -> Terms:
+    hashes = rows["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return Terms(hashes[order], rows["language"].to_numpy()[order],
+                 rows["value"].to_numpy()[order])
 
 
 def train(labelled: DataFrame) -> LanguageModel:
     """A model of every non-null ``lang`` from all texts that carry it.
 
-    Gram counts cover all texts. What reaches the driver is bounded by the
-    number of languages and ``LEAST_SHARE``.
+    Every gram of every text counts and is kept. Grams reach the driver as
+    hashes, some 20 bytes for each distinct one of a language; their number
+    grows much more slowly than the texts.
     """
     labelled = labelled.filter("lang is not null and text is not null").select("lang", "text")
     counts = reliable_checkpoint(
         labelled.mapInPandas(_count_grams, "lang string, gram string, count bigint")
         .groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    least = counts.groupBy("lang").agg((F.sum("count") * LEAST_SHARE).alias("least"))
-    rows = _statistics(counts.join(least, "lang").filter("count >= least").drop("least"))
-    languages = sorted(rows["lang"].unique())
+    languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([], [], [], [], [], np.empty(0))
-    tables = [(_table(part[part["back"].isna()], "own", languages, 0.0),
-               _table(part[part["own"].isna()], "back", languages, 1.0))
-              for order in range(1, ORDER + 1) for part in [rows[rows["order"] == order]]]
-    model = LanguageModel(languages, [own[0] for own, _ in tables], [own[1] for own, _ in tables],
-                          [back[0] for _, back in tables], [back[1] for _, back in tables],
-                          np.full(len(languages), np.inf))
+        return LanguageModel([], [], [], np.empty(0))
+    number = F.array_position(F.lit(languages), F.col("lang")) - 1
+    rows = _statistics(counts).select(
+        F.col("order").cast("byte"), "is_context", number.cast("short").alias("language"),
+        _hashes("gram").alias("hash"), F.col("value").cast("float")).toArrow().to_pandas()
+    own, back = ([_terms(rows[(rows["order"] == order) & (rows["is_context"] == is_context)])
+                  for order in range(1, ORDER + 1)] for is_context in (False, True))
+    model = LanguageModel(languages, own, back, np.full(len(languages), np.inf))
     model.limits = _limits(model, labelled)
     return model
 

@@ -149,6 +149,15 @@ def test_languages_of_held_out_texts(spark):
     assert {r.language for r in untrained.collect()} == {"und"}
 
 
+def test_rare_letters_of_a_large_language_count(spark):
+    rows = [(n, "river stone " * 2000, "en", None, None) for n in range(100)]
+    rows += [(100, "ŵyþ", "en", None, None), (101, "fluss stein", "de", None, None)]
+    model = language.train(spark.createDataFrame(rows, SCHEMA))
+    assert model.languages == ["de", "en"]
+    de, en = model.entropies(["ŵyþ"])[0]
+    assert en < 5 < de
+
+
 def test_toxicity_of_held_out_texts(spark):
     rows = [(n, text_of(n) + (" blockhead nonsense" if n % 4 == 0 else ""), None, None, "old")
             for n in range(600)] + [(601, None, None, None, None), (602, "", None, None, None)]
