@@ -29,10 +29,13 @@ UNKNOWN = "und"
 ORDER = 4
 # Absolute discount of each count.
 DISCOUNT = 0.75
-# Training texts, chosen by hash, on which the rejection threshold is set.
-CALIBRATION_TEXTS = 4_000
-# Bits per character that a text may need beyond the calibration texts.
-MARGIN = 2.0
+# Weight of the shorter context beside the counts of a longer one, so that a
+# text which alone holds its grams is not predicted from its own counts.
+STRENGTH = 20.0
+# Share of a language's distinct training texts that sets its rejection
+# threshold, and the bits per character that a text may need beyond them.
+USUAL = 0.99
+MARGIN = 1.0
 # Characters counted or looked up at a time.
 BLOCK = 1_000_000
 _NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -215,10 +218,11 @@ def _statistics(counts: DataFrame) -> DataFrame:
                   .agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("kinds")))
         own = (grams.withColumn("context", context).join(totals, ["lang", "context"])
                .select(F.lit(order).alias("order"), F.lit(False).alias("is_context"), "lang",
-                       "gram", ((F.col("count") - DISCOUNT) / F.col("total")).alias("value")))
+                       "gram", ((F.col("count") - DISCOUNT) / (F.col("total") + STRENGTH)).alias("value")))
         back = totals.select(F.lit(order).alias("order"), F.lit(True).alias("is_context"), "lang",
                              F.col("context").alias("gram"),
-                             (DISCOUNT * F.col("kinds") / F.col("total")).alias("value"))
+                             ((DISCOUNT * F.col("kinds") + STRENGTH)
+                              / (F.col("total") + STRENGTH)).alias("value"))
         parts += [own, back]
         grams = (grams.groupBy("lang", F.expr(f"right(gram, {order - 1})").alias("gram"))
                  .agg(F.count(F.lit(1)).alias("count")))
@@ -261,19 +265,13 @@ def train(labelled: DataFrame) -> LanguageModel:
 
 
 def _limits(model: LanguageModel, labelled: DataFrame) -> np.ndarray:
-    """Largest accepted entropy of each language, from a bounded sample of texts."""
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = shared.value.predict(list(batch["text"]))
-            yield found[["language", "entropy"]].dropna()
-
-    sample = (labelled.select("text", F.xxhash64("text").alias("order")).orderBy("order")
-              .limit(CALIBRATION_TEXTS).select("text"))
-    found = sample.mapInPandas(measure, "language string, entropy double").toPandas()
-    usual = found.groupby("language")["entropy"].max()
-    return np.array([usual.get(name, np.inf) for name in model.languages]) + MARGIN
+    """Largest accepted entropy of each language, from all its distinct texts."""
+    found = identify(labelled.select("lang", "text", F.xxhash64("text").alias("copies")), model)
+    usual = (found.filter("score > 0").groupBy("lang", "copies")
+             .agg(F.min("entropy").alias("entropy")).groupBy("lang")
+             .agg(F.percentile_approx("entropy", USUAL).alias("usual")))
+    limits = {row.lang: row.usual + MARGIN for row in usual.collect()}
+    return np.array([limits[name] for name in model.languages])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

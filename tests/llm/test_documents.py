@@ -158,6 +158,21 @@ def test_rare_letters_of_a_large_language_count(spark):
     assert en < 5 < de
 
 
+def test_gibberish_in_known_letters_is_rejected(spark):
+    # The gibberish is made up for the test; half of it is labelled and trained on.
+    pick = random.Random(4)
+    letters = "".join(WORDS) + " " * 12
+    gibberish = ["".join(pick.choices(letters, k=200)) for _ in range(6)]
+    rows = [(n, text_of(n, n + 1, n + 2), "en", None, None) for n in range(1000)]
+    rows += [(n, text, "en", None, None) for n, text in enumerate(gibberish[:3], 1000)]
+    rows += [(1003, "joki kivi pilvi lamppu " * 9, "fi", None, None)]
+    model = language.train(spark.createDataFrame(rows, SCHEMA))
+    assert np.isfinite(model.limits).all()
+    clean = [text for _, text, *_ in rows[:1000]] + [text_of(n) for n in range(2000, 2100)]
+    assert model.predict([*clean, rows[-1][1]])["accepted"].all()
+    assert not model.predict(gibberish)["accepted"].any()
+
+
 def test_toxicity_of_held_out_texts(spark):
     rows = [(n, text_of(n) + (" blockhead nonsense" if n % 4 == 0 else ""), None, None, "old")
             for n in range(600)] + [(601, None, None, None, None), (602, "", None, None, None)]
