@@ -207,34 +207,56 @@ def _offsets(values: list[bytes], width: int) -> pa.Array:
     return pa.array(np.cumsum([0, *map(len, values)]) // width, pa.int32())
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], place: int,
+             vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Batches with the ids of the text column at ``place``."""
+    encode_text = vocabulary.encoder().encode_bytes
+    for part in _parts(batches):
+        found = [encode_text(text.as_py()) for text in part.column(place)]
+        values = pa.array(np.frombuffer(b"".join(found), np.int32))
+        yield part.append_column("ids", pa.ListArray.from_arrays(_offsets(found, 4), values))
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], place: int,
+             vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Batches with the bytes that the ids column at ``place`` stands for."""
+    token = vocabulary.tokens.__getitem__
+    for part in _parts(batches):
+        texts = [b"" if ids.values is None else
+                 b"".join(map(token, ids.values.to_numpy(zero_copy_only=False).tolist()))
+                 for ids in part.column(place)]
+        yield part.append_column("decoded", pa.array(texts, pa.binary()))
+
+
+_IDS = StructField("ids", ArrayType(IntegerType()))
+_DECODED = StructField("decoded", BinaryType())
+
+
 def encode(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """``docs`` with ``ids``, the token ids of ``text``."""
     kept = docs.drop("ids")
     place = kept.columns.index("text")
-
-    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = vocabulary.value.encoder().encode_bytes
-        for part in _parts(batches):
-            found = [encode_text(text.as_py()) for text in part.column(place)]
-            values = pa.array(np.frombuffer(b"".join(found), np.int32))
-            yield part.append_column("ids", pa.ListArray.from_arrays(_offsets(found, 4), values))
-
-    return kept.mapInArrow(ids, StructType([*kept.schema, StructField(
-        "ids", ArrayType(IntegerType()))]))
+    return kept.mapInArrow(lambda batches: _encoded(batches, place, vocabulary.value),
+                           StructType([*kept.schema, _IDS]))
 
 
 def decode(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """``docs`` with ``decoded``, the bytes that ``ids`` stand for (null: none)."""
     kept = docs.drop("decoded")
     place = kept.columns.index("ids")
+    return kept.mapInArrow(lambda batches: _decoded(batches, place, vocabulary.value),
+                           StructType([*kept.schema, _DECODED]))
+
+
+def round_trip(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded``, made from the ids in the same worker.
+
+    One worker for both steps holds the vocabulary once for each task.
+    """
+    kept = docs.drop("ids", "decoded")
+    place, ids = kept.columns.index("text"), len(kept.columns)
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = vocabulary.value.tokens.__getitem__
-        for part in _parts(batches):
-            texts = [b"" if ids.values is None else
-                     b"".join(map(token, ids.values.to_numpy(zero_copy_only=False).tolist()))
-                     for ids in part.column(place)]
-            yield part.append_column("decoded", pa.array(texts, pa.binary()))
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decoded(_encoded(batches, place, vocabulary.value), ids, vocabulary.value)
 
-    return kept.mapInArrow(decoded, StructType([*kept.schema, StructField(
-        "decoded", BinaryType())]))
+    return kept.mapInArrow(both, StructType([*kept.schema, _IDS, _DECODED]))

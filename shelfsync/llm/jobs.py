@@ -50,11 +50,9 @@ def _held_out() -> Column:
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
-    docs = _table(spark, folder, "documents").withColumn("held_out", _held_out())
-    model = language.train(docs.filter(~F.col("held_out")))
-    return (language.identify(docs.select("doc_id", "held_out", "text"), model)
-            .select("doc_id", "held_out", F.col("language").alias("lang_pred"), "score",
-                    "entropy", "accepted"))
+    found = language.identify(_table(spark, folder, "documents"), ~_held_out())
+    return found.select("doc_id", _held_out().alias("held_out"),
+                        F.col("language").alias("lang_pred"), "score", "entropy", "accepted")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

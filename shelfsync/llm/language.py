@@ -5,24 +5,28 @@ the language that predicts it best: the lowest cross-entropy per character.
 A text that even this language predicts much worse than its own training
 texts is rejected.
 
-Defined results: a null text or one without a letter is ``und`` with score 0
-and is rejected; without any training text everything is; ties go to the
-language that comes first by code point; other columns are kept, and an input
-column named like an added one is replaced.
+Defined results: a null text or one without a letter (digits, fractions and
+circled numbers are none) is ``und`` with score 0 and is rejected; without any
+training text everything is; ties go to the language that comes first by code
+point; equal texts get equal results, repeated rows each keep theirs; an empty
+table gives an empty result; other columns are kept, and an input column named
+like an added one is replaced.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from shelfsync.functions.joins import broadcast_if_small
+from shelfsync.llm.rows import unused_names
 from shelfsync.session import reliable_checkpoint
 
 UNKNOWN = "und"
@@ -37,8 +41,8 @@ STRENGTH = 20.0
 USUAL = 0.99
 MARGIN = 1.0
 # Characters counted or looked up at a time.
-BLOCK = 1_000_000
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+BLOCK = 250_000
+_NO_LETTERS = regex.compile(r"[^\p{L}]+")
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -87,7 +91,6 @@ class LanguageModel:
     languages: list[str]
     own: list[Terms]
     back: list[Terms]
-    limits: np.ndarray
 
     def costs(self, windows: np.ndarray) -> np.ndarray:
         """Bits that each language needs for the last of ``ORDER`` characters."""
@@ -133,10 +136,10 @@ class LanguageModel:
             result[[row for row, _ in held], language] = sums / counts
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
-        """language, score (0 to 1), entropy and accepted for each text."""
+        """language, score (0 to 1) and entropy of each text."""
         if not self.languages:
             return pd.DataFrame({"language": [UNKNOWN] * len(texts), "score": 0.0,
-                                 "entropy": np.nan, "accepted": False})
+                                 "entropy": np.nan})
         bits = self.entropies(texts)
         blank = np.isnan(bits[:, 0])
         known = np.where(blank[:, None], 0.0, bits)
@@ -145,8 +148,7 @@ class LanguageModel:
         share = 1 / np.exp2(4 * (lowest[:, None] - known)).sum(axis=1)
         return pd.DataFrame({
             "language": np.where(blank, UNKNOWN, np.array(self.languages, object)[best]),
-            "score": np.where(blank, 0.0, share), "entropy": np.where(blank, np.nan, lowest),
-            "accepted": ~blank & (lowest <= self.limits[best])})
+            "score": np.where(blank, 0.0, share), "entropy": np.where(blank, np.nan, lowest)})
 
 
 def _fold(windows: np.ndarray) -> np.ndarray:
@@ -252,37 +254,68 @@ def train(labelled: DataFrame) -> LanguageModel:
         .groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([], [], [], np.empty(0))
+        return LanguageModel([], [], [])
     number = F.array_position(F.lit(languages), F.col("lang")) - 1
     rows = _statistics(counts).select(
         F.col("order").cast("byte"), "is_context", number.cast("short").alias("language"),
         _hashes("gram").alias("hash"), F.col("value").cast("float")).toArrow().to_pandas()
     own, back = ([_terms(rows[(rows["order"] == order) & (rows["is_context"] == is_context)])
                   for order in range(1, ORDER + 1)] for is_context in (False, True))
-    model = LanguageModel(languages, own, back, np.full(len(languages), np.inf))
-    model.limits = _limits(model, labelled)
-    return model
+    return LanguageModel(languages, own, back)
 
 
-def _limits(model: LanguageModel, labelled: DataFrame) -> np.ndarray:
-    """Largest accepted entropy of each language, from all its distinct texts."""
-    found = identify(labelled.select("lang", "text", F.xxhash64("text").alias("copies")), model)
-    usual = (found.filter("score > 0").groupBy("lang", "copies")
-             .agg(F.min("entropy").alias("entropy")).groupBy("lang")
-             .agg(F.percentile_approx("entropy", USUAL).alias("usual")))
-    limits = {row.lang: row.usual + MARGIN for row in usual.collect()}
-    return np.array([limits[name] for name in model.languages])
-
-
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``language``, ``score``, ``entropy`` and ``accepted``."""
+def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with ``language``, ``score`` and ``entropy`` of ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("language string, score double, entropy double, accepted boolean")
+    @F.pandas_udf("language string, score double, entropy double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
         return shared.value.predict(list(texts))
 
-    names = ["language", "score", "entropy", "accepted"]
-    kept = [name for name in docs.columns if name not in names]
-    return (docs.withColumn("_found", predicted("text"))
-            .select(*kept, *[F.col(f"_found.{name}").alias(name) for name in names]))
+    names = ["language", "score", "entropy"]
+    (found,) = unused_names(docs, "found")
+    kept = [F.col(f"`{name}`") for name in docs.columns if name not in names]
+    return (docs.withColumn(found, predicted("text"))
+            .select(*kept, *[F.col(f"{found}.{name}").alias(name) for name in names]))
+
+
+def text_key() -> list[Column]:
+    """Two hashes that stand for ``text`` once the text is left behind."""
+    return [F.xxhash64("text").alias("text_a"), F.xxhash64("text", F.lit("key")).alias("text_b")]
+
+
+def identify(docs: DataFrame, learned: Column | None = None) -> DataFrame:
+    """The language of each document, and whether it is accepted.
+
+    Learns from the rows where ``learned`` holds (default: all) and ``lang`` is
+    not null. Each text is scored once; only narrow rows are kept, and the
+    largest accepted entropy of each language is an aggregate of them: what
+    nearly all its distinct training texts need, and a margin. Returns doc_id,
+    the text's key (``text_key``), language, score, entropy and accepted.
+    """
+    label = F.col("lang") if learned is None else F.when(learned, F.col("lang"))
+    rows = docs.select("doc_id", label.alias("label"), "text")
+    found = reliable_checkpoint(
+        score(rows, train(rows.withColumnRenamed("label", "lang")))
+        .select("doc_id", "label", *text_key(), "language", "score", "entropy"))
+    limits = (found.filter("score > 0 and label is not null").groupBy("label", "text_a", "text_b")
+              .agg(F.min("entropy").alias("entropy")).groupBy(F.col("label").alias("language"))
+              .agg((F.percentile_approx("entropy", USUAL) + MARGIN).alias("limit")))
+    accepted = (F.col("score") > 0) & (F.col("entropy") <= F.col("limit"))
+    return (found.join(F.broadcast(limits), "language", "left")
+            .select("doc_id", "text_a", "text_b", "language", "score", "entropy",
+                    F.coalesce(accepted, F.lit(False)).alias("accepted")))
+
+
+def keep_known(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that ``identify`` rejects.
+
+    Whether a text is accepted depends on the text alone, so the keys of the
+    rejected texts are enough to leave them out where they are read.
+    """
+    key = unused_names(docs, "text_a", "text_b")
+    rejected = (identify(docs).filter(~F.col("accepted"))
+                .select(*[F.col(old).alias(new) for old, new in zip(("text_a", "text_b"), key)])
+                .distinct())
+    return (docs.withColumns(dict(zip(key, text_key())))
+            .join(broadcast_if_small(rejected), key, "left_anti").drop(*key))

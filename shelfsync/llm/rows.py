@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 ROW_KEY = ["_row_a", "_row_b"]
 
 
+def unused_names(docs: DataFrame, *wanted: str) -> list[str]:
+    """The wanted column names, lengthened until ``docs`` has no such column."""
+    taken = {name.lower() for name in docs.columns}
+    names = []
+    for name in wanted:
+        while name.lower() in taken:
+            name += "_"
+        names.append(name)
+        taken.add(name.lower())
+    return names
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
     """``docs`` with two hash columns that never are null and name a row.
 

@@ -132,21 +132,73 @@ def test_tokens_equal_the_published_encoder(spark, docs):
     shared = bpe.share_vocabulary(docs, path, SPLIT_PATTERN)
     for r in bpe.decode(bpe.encode(docs, shared), shared).collect():
         assert bytes(r.decoded) == (r.text or "").encode()
+    ids = {(r.doc_id, r.text): r.ids for r in bpe.encode(docs, shared).collect()}
+    for r in bpe.round_trip(docs, shared).collect():
+        assert bytes(r.decoded) == (r.text or "").encode() and r.ids == ids[r.doc_id, r.text]
+    assert bpe.round_trip(docs.limit(0), shared).count() == 0
 
 
 def test_languages_of_held_out_texts(spark):
     words = {"en": ["the", "and", "thing", "with"], "de": ["der", "und", "schön", "nicht"]}
     rows = [(n, " ".join(random.Random(n).choices(words[lang], k=30)), lang, None, "old")
             for n, lang in enumerate(["en", "de"] * 40)]
-    train = spark.createDataFrame(rows[:60], SCHEMA)
-    test = spark.createDataFrame(rows[60:] + [(98, "123 !?", "en", None, None),
-                                              (99, None, None, None, None)], SCHEMA)
-    found = {r.doc_id: r for r in language.identify(test, language.train(train)).collect()}
-    assert all(found[n].language == lang and found[n].accepted for n, _, lang, *_ in rows[60:])
-    assert [found[n].language for n in (98, 99)] == ["und", "und"]
-    assert not found[98].accepted and found[99].score == 0
-    untrained = language.identify(test, language.train(train.limit(0)))
-    assert {r.language for r in untrained.collect()} == {"und"}
+    rows += [(98, "123 !?", "en", None, None), (99, None, None, None, None),
+             (100, "½ ² ①", "de", None, None), (0, rows[0][1], "en", None, "old")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = language.identify(docs, F.col("doc_id") < 60).collect()
+    assert len(found) == len(rows) and len({r for r in found if r.doc_id == 0}) == 1
+    by_id = {r.doc_id: r for r in found}
+    assert all(by_id[n].language == lang and by_id[n].accepted for n, _, lang, *_ in rows[60:80])
+    assert [(by_id[n].language, by_id[n].score, by_id[n].accepted) for n in (98, 99, 100)] \
+        == [("und", 0, False)] * 3
+    untrained = language.identify(docs, F.lit(False)).collect()
+    assert {(r.language, r.accepted) for r in untrained} == {("und", False)}
+    assert language.identify(docs.limit(0)).count() == 0
+    # Columns named like the operator's own stay as they are.
+    clashing = docs.withColumnsRenamed({"source": "text_a", "score": "found"})
+    kept = language.keep_known(clashing)
+    assert kept.columns == clashing.columns and kept.filter("found = 'old'").count() == 81
+    assert kept.count() == 81
+
+
+def plain_entropy(training, text, order=4):
+    """Bits per character under interpolated Kneser-Ney counts kept in dicts."""
+    def padded(text):
+        return f"   {' '.join(re.findall('[^\\W\\d_]+', text.lower()))} "
+
+    grams = {order: {}}
+    for line in map(padded, training):
+        for at in range(len(line) - order + 1):
+            gram = line[at:at + order]
+            grams[order][gram] = grams[order].get(gram, 0) + 1
+    for size in range(order - 1, 0, -1):
+        before = {}
+        for gram in grams[size + 1]:
+            before.setdefault(gram[1:], set()).add(gram[0])
+        grams[size] = {gram: len(kinds) for gram, kinds in before.items()}
+
+    def chance(gram):
+        if not gram:
+            return 1e-5
+        same = [n for g, n in grams[len(gram)].items() if g[:-1] == gram[:-1]]
+        if not same:
+            return chance(gram[1:])
+        total = sum(same) + language.STRENGTH
+        own = max(grams[len(gram)].get(gram, 0) - language.DISCOUNT, 0)
+        return (own + (language.DISCOUNT * len(same) + language.STRENGTH) * chance(gram[1:])) / total
+
+    line = padded(text)
+    bits = [-np.log2(chance(line[at:at + order])) for at in range(len(line) - order + 1)]
+    return sum(bits) / len(bits)
+
+
+def test_model_equals_plain_kneser_ney(spark):
+    texts = {"en": ["the river, the stone", "a thing with the wind"], "fi": ["joki ja kivi", "jää"]}
+    model = language.train(spark.createDataFrame(
+        [(0, text, lang, None, None) for lang, lines in texts.items() for text in lines], SCHEMA))
+    for text in ("the stone", "joki 7 kivi", "xyz"):
+        expected = [plain_entropy(texts[lang], text) for lang in model.languages]
+        assert np.allclose(model.entropies([text])[0], expected, rtol=1e-5)
 
 
 def test_rare_letters_of_a_large_language_count(spark):
@@ -164,13 +216,12 @@ def test_gibberish_in_known_letters_is_rejected(spark):
     letters = "".join(WORDS) + " " * 12
     gibberish = ["".join(pick.choices(letters, k=200)) for _ in range(6)]
     rows = [(n, text_of(n, n + 1, n + 2), "en", None, None) for n in range(1000)]
-    rows += [(n, text, "en", None, None) for n, text in enumerate(gibberish[:3], 1000)]
-    rows += [(1003, "joki kivi pilvi lamppu " * 9, "fi", None, None)]
-    model = language.train(spark.createDataFrame(rows, SCHEMA))
-    assert np.isfinite(model.limits).all()
-    clean = [text for _, text, *_ in rows[:1000]] + [text_of(n) for n in range(2000, 2100)]
-    assert model.predict([*clean, rows[-1][1]])["accepted"].all()
-    assert not model.predict(gibberish)["accepted"].any()
+    rows += [(1000, "joki kivi pilvi lamppu " * 9, "fi", None, None)]
+    rows += [(n, text_of(n), None, None, None) for n in range(2000, 2100)]
+    rows += [(3000 + n, text, "en" if n < 3 else None, None, None)
+             for n, text in enumerate(gibberish)]
+    found = language.identify(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.accepted == (r.doc_id < 3000) for r in found)
 
 
 def test_toxicity_of_held_out_texts(spark):
