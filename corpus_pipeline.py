@@ -20,9 +20,7 @@ from shelfsync.session import scratch_path
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language of the corpus; texts without letters or unlike any go."""
-    found = language.identify(docs.withColumn("_kept", F.struct(*docs.columns)),
-                              language.train(docs))
-    return found.filter("accepted").select("_kept.*")
+    return language.keep_known(docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,13 +43,10 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, source, n_tokens and ids of every document, checked by decoding them."""
     vocabulary = bpe.share_vocabulary(
         docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), SPLIT_PATTERN)
-    encoded = bpe.encode(docs.select("doc_id", "source", "text"), vocabulary)
-    # A digest stands for the text from here on, so that only ids travel to be decoded.
-    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
-    decoded = bpe.decode(encoded.select("doc_id", "source", "ids", digest.alias("digest")),
-                         vocabulary)
-    return decoded.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids",
-                          (F.sha2("decoded", 256) == F.col("digest")).alias("decodes"))
+    made = bpe.round_trip(docs.select("doc_id", "source", "text"), vocabulary)
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return made.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids",
+                       (F.col("decoded") == text).alias("decodes"))
 
 
 STAGES = [
