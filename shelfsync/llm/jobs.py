@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsync.llm import bpe, language, mixing, neighbours, passages, simhash, toxicity, warc
+from shelfsync.llm import (bpe, language, mixing, neighbours, passages, simhash, toxicity,
+                           warc)
+from shelfsync.llm import shards as kd_shards
 from shelfsync.session import scratch_path
 
 # The multilingual vocabulary in the folder that TOKENIZER_DIR names, and the
@@ -88,3 +90,16 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors most like each one whose id is divisible by 20."""
     return neighbours.nearest_vectors(_table(spark, folder, "embeddings"),
                                       F.col("vec_id") % 20 == 0)
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
+    """Every document's shard, all shards near equal in bytes, and its place there."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 16).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
+    placed = kd_shards.with_shards(
+        docs, size=F.col("size"), same=F.col("text_hash"), row=F.col("doc_id"),
+        dimensions=[F.col("lang"), F.col("source"), F.col("size")], shards=shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         "slot", F.lit(None).cast("int").alias("grown_shard"))
