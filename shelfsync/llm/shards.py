@@ -150,9 +150,9 @@ def with_shards(docs: DataFrame, size: Column, same: Column, row: Column, dimens
     total = rows.agg(F.sum("weight")).first()[0] or 0
     shards = shards or max(1, -(-total // shard_bytes))
     whole = WHOLE * total / shards
-    rows = _stored(_together(rows.withColumn("place", _places(rows, by)).drop(*by), max(whole, 1)),
-                   "placed")
-    rows = rows.withColumns({"node": F.lit(0), "shards": F.lit(shards)})
+    # The root is stored with the rows: as a constant, it would leave joins without a key.
+    rows = _stored(_together(rows.withColumn("place", _places(rows, by)).drop(*by), max(whole, 1))
+                   .withColumns({"node": F.lit(0), "shards": F.lit(shards)}), "placed")
     # A node is named by its first shard. The cuts of a level are fewer than the shards.
     for _ in range((shards - 1).bit_length()):
         cuts = F.broadcast(_stored(_cuts(rows, whole), "cuts"))
