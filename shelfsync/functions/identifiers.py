@@ -9,8 +9,12 @@ newlines, full-width digits, overflow) is rejected rather than guessed at.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Canonical prefix written in front of every exported number.
 OCLC_PREFIX = "(OCoLC)"
@@ -22,6 +26,11 @@ _EXACT_PREFIX_RE = r"^\(OCoLC\)"
 # After the prefix: space padding, optional sign and digits, space padding, end of text.
 _DIGITS_RE = r" *([+-]?[0-9]+) *\z"
 
+# A repairable value in compatibility form: the prefix, perhaps one of the letter
+# codes that mark a number's length, and digits, with white space where it is harmless.
+_REPAIR_RE = (r"^\p{IsWhite_Space}*\([Oo][Cc][Oo][Ll][Cc]\)\p{IsWhite_Space}*"
+              r"(?:[Oo][Cc][MmNn]|[Oo][Nn])?([0-9]+)\p{IsWhite_Space}*\z")
+
 
 def has_prefix(value: Column) -> Column:
     """First seven characters equal the prefix, ignoring ASCII case."""
@@ -42,3 +51,16 @@ def parse_number(value: Column, case_sensitive: bool = False) -> Column:
 def format_number(number: Column) -> Column:
     """Exported form: the canonical prefix and the number in plain decimal."""
     return F.concat(F.lit(OCLC_PREFIX), number.cast("string"))
+
+
+@F.pandas_udf(StringType())
+def compatibility_form(values: pd.Series) -> pd.Series:
+    """Unicode NFKC: full-width digits and brackets become plain ones, for example."""
+    return values.map(lambda text: unicodedata.normalize("NFKC", text), na_action="ignore")
+
+
+def repaired_number(value: Column) -> Column:
+    """The positive number that a malformed value in compatibility form means, or null."""
+    digits = F.regexp_extract(value, _REPAIR_RE, 1)
+    number = F.when(digits != "", digits.try_cast("bigint"))
+    return F.when(number > 0, number)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from shelfsync.model import Catalog, default_since
 from shelfsync.operators import (collection, estimates, feeds, history, holdings, identifiers,
-                                 models, quality, scope)
-from shelfsync.plans import custom, replay, sync
+                                 models, periods, quality, scope)
+from shelfsync.plans import custom, replay, retained, sync
 from shelfsync.streaming import history as streams
 from shelfsync.session import scratch_path
 from shelfsync.sources import catalog as sources
@@ -359,6 +359,11 @@ def org_descendants(spark: SparkSession, root: str) -> DataFrame:
     return scope.org_descendants(sources.read_table(spark, root, "org_units"))
 
 
+def title_holding_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each member held each title, from the status history of its copies."""
+    return periods.title_holding_periods(_scoped(spark, root), _history(spark, root))
+
+
 # ---- identifier and catalog quality -----------------------------------------------
 
 def _numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -380,6 +385,11 @@ def identifier_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     return identifiers.identifier_spelling_variants(_numbers(spark, root))
 
 
+def identifier_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected numbers for malformed ones, and how many members they would serve."""
+    return identifiers.identifier_repairs(_numbers(spark, root), _held(spark, root))
+
+
 def bib_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Titles linked through shared numbers: candidate duplicates."""
     return identifiers.bib_clusters(_numbers(spark, root))
@@ -484,6 +494,25 @@ def holdings_drift(spark: SparkSession, root: str) -> DataFrame:
     return replay.holdings_drift(registered, snapshot)
 
 
+def retained_items_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The retained items after merging today's extract; purged copies stay as deleted."""
+    return retained.merge_into_store(
+        spark, scratch_path(spark, "retained"), sources.read_table(spark, root, "item_records"),
+        RUN_DATE, first=sources.read_table(spark, root, "prior_items"))
+
+
+def holdings_corrections(spark: SparkSession, root: str,
+                         since: str = "2024-12-01 00:00") -> DataFrame:
+    """Numbers members gained or lost since an earlier run that no feed has reported."""
+    cat = _catalog(spark, root)
+    prior = scope.scoped_items(sources.read_table(spark, root, "prior_items"),
+                               sources.read_table(spark, root, "prior_org_units"))
+    before, now = (collection.full_holdings_snapshot(items, cat.bib_records, cat.bib_control_numbers)
+                   for items in (prior, scope.scoped_items(cat.item_records, cat.org_units)))
+    return replay.holdings_corrections(before, now, feeds.add_feed(cat, since),
+                                       feeds.delete_feed(cat, since))
+
+
 # ---- streams -------------------------------------------------------------------------
 
 # A stream job continues in the ``folder`` of an earlier call; without one it starts anew.

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -81,7 +82,8 @@ def add_titles(inputs: FeedInputs) -> DataFrame:
                  .select("item_id").distinct())
     else:
         exits = recently_lost_items(inputs.catalog.item_history, since, policy)
-    lost = broadcast_if_small(exits, MAX_RECENT_ROWS)
+    # Stored first, so that the history is scanned once for its size and the join.
+    lost = broadcast_if_small(reliable_checkpoint(exits), MAX_RECENT_ROWS)
     recovered = (eligible.filter(F.col("item_status_id").isin(list(policy.circulating)))
                  .join(lost, "item_id", "left_semi").select("tenant_id", "title_id"))
     candidates = reliable_checkpoint(new.unionByName(recovered).distinct())
@@ -138,17 +140,19 @@ def delete_feed(catalog: Catalog, since, tenant_ids=None,
 
 def sync_feeds(catalog: Catalog, since, tenant_ids=None,
                policy: StatusPolicy = DEFAULT_POLICY,
-               inputs: FeedInputs | None = None) -> DataFrame:
-    """(tenant_id, operation, oclc_number): both feeds over one shared rollup.
+               inputs: FeedInputs | None = None,
+               operations: Iterable[str] = (ADD, DELETE)) -> DataFrame:
+    """(tenant_id, operation, oclc_number): the feeds over one shared rollup.
 
     Pass ``inputs`` with a persisted rollup to aggregate the items once for
     both feeds (each feed reads different columns of it, so without
     persistence the planner builds it twice).
     """
     inputs = inputs or FeedInputs(catalog, since, tenant_ids, policy)
-    return (add_feed_rows(inputs).withColumn("operation", F.lit(ADD))
-            .unionByName(delete_feed_rows(inputs).withColumn("operation", F.lit(DELETE)))
-            .select("tenant_id", "operation", "oclc_number"))
+    makers = {ADD: add_feed_rows, DELETE: delete_feed_rows}
+    return reduce(DataFrame.unionByName, [
+        makers[operation](inputs).select("tenant_id", F.lit(operation).alias("operation"),
+                                         "oclc_number") for operation in sorted(operations)])
 
 
 def feed_overlap(catalog: Catalog, since, policy: StatusPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -175,10 +179,10 @@ def feed_horizons(catalog: Catalog, earliest_since, tenant_ids=None,
     recent = F.col("horizon") >= ts_lit(earliest_since)
     inputs = FeedInputs(catalog, FOREVER, tenant_ids, policy)
     eligible = inputs.scoped.filter(is_eligible(policy))
-    last_lost = broadcast_if_small(
+    last_lost = broadcast_if_small(reliable_checkpoint(
         catalog.item_history
         .filter(lost_exit(policy) & (F.col("changed_at") >= ts_lit(earliest_since)))
-        .groupBy("item_id").agg(F.max("changed_at").alias("last_lost_at")), MAX_RECENT_ROWS)
+        .groupBy("item_id").agg(F.max("changed_at").alias("last_lost_at"))), MAX_RECENT_ROWS)
     new_h = (inputs.rollup
              .filter(F.col("eligible_first_at") == F.col("title_first_at"))
              .select("tenant_id", "title_id", F.col("title_first_at").alias("horizon"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions.aggregates import distinct_counts
 from shelfsync.functions.components import connected_components
-from shelfsync.functions.identifiers import has_prefix, parse_number
+from shelfsync.functions.identifiers import (compatibility_form, has_prefix, parse_number,
+                                           repaired_number)
 from shelfsync.session import reliable_checkpoint
 
 
@@ -99,3 +100,28 @@ def bib_clusters(control_numbers: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label")
             .select("title_id", F.col("label").alias("cluster_id"), "cluster_size"))
+
+
+def identifier_repairs(control_numbers: DataFrame, held: DataFrame) -> DataFrame:
+    """(title_id, control_number, number, members_gained): malformed values put right.
+
+    ``held`` is (tenant_id, title_id), one row for each title a member holds.
+    ``members_gained`` counts the members that could report the title with the
+    number; it is 0 if the title has a valid number already. Only malformed values
+    pass through Python.
+    """
+    malformed = (control_numbers
+                 .filter(F.col("control_number").isNotNull() & F.col("title_id").isNotNull()
+                         & parse_number(F.col("control_number")).isNull())
+                 .select("title_id", "control_number").distinct())
+    repairs = reliable_checkpoint(
+        malformed.withColumn("plain", compatibility_form("control_number"))
+        .select("title_id", "control_number", repaired_number(F.col("plain")).alias("number"))
+        .filter(F.col("number").isNotNull()))
+    lacking = (repairs.select("title_id").distinct()
+               .join(normalize_identifiers(control_numbers), "title_id", "left_anti"))
+    gained = (held.join(lacking, "title_id", "left_semi")
+              .groupBy("title_id").agg(F.count(F.lit(1)).alias("members_gained")))
+    return (repairs.join(gained, "title_id", "left")
+            .select("title_id", "control_number", "number",
+                    F.coalesce("members_gained", F.lit(0)).alias("members_gained")))

@@ -191,3 +191,20 @@ def holdings_drift(registered: DataFrame, snapshot: DataFrame) -> DataFrame:
     stale = registered.select(*keys).join(snapshot.select(*keys), keys, "left_anti") \
         .withColumn("drift", F.lit("stale"))
     return missing.unionByName(stale)
+
+
+def holdings_corrections(before: DataFrame, now: DataFrame, adds: DataFrame,
+                         deletes: DataFrame) -> DataFrame:
+    """(tenant_id, oclc_number, operation): gains and losses that no feed reported.
+
+    ``before`` and ``now`` are the numbers held at an earlier run and today,
+    ``adds`` and ``deletes`` the feeds since then. Purged, moved or relinked copies
+    change what a member holds without a feed row; these rows make up for it.
+    """
+    keys = ["tenant_id", "oclc_number"]
+
+    def missed(held: DataFrame, other: DataFrame, feed: DataFrame, operation: str) -> DataFrame:
+        return (held.select(*keys).join(other, keys, "left_anti").join(feed, keys, "left_anti")
+                .withColumn("operation", F.lit(operation)))
+
+    return missed(now, before, adds, ADD).unionByName(missed(before, now, deletes, DELETE))

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,13 +23,16 @@ from shelfsync.model import (DEFAULT_POLICY, Catalog, StatusPolicy, default_sinc
                              run_stamp, to_datetime)
 from shelfsync.operators.feeds import ADD, DELETE, FeedInputs, sync_feeds
 from shelfsync.operators.identifiers import invalid_identifiers
+from shelfsync.plans.custom import run_feed_query
 from shelfsync.session import scratch_path
-from shelfsync.sources.files import (STAGING_PREFIX, FileSystem,
+from shelfsync.sources.files import (STAGING_PREFIX, FileSystem, csv_line,
                                      write_named_text_files)
 from shelfsync.sources.settings import load_tenants, present, rejected_settings
 
 FEED_HEADER = "LSN,OCLC_Number"
 FILE_SUFFIX = {ADD: "NewOCLCRecords.csv", DELETE: "DeleteOCLCRecords.csv"}
+# Files that the rejects of a run are spread over.
+REJECT_FILES = 4
 MANIFEST_SCHEMA = ("tenant_id int, operation string, file_name string, "
                    "destination_path string, row_count bigint, status string")
 
@@ -148,17 +153,54 @@ def manifest_file_name(run_date, tenant_id: int | None = None) -> str:
     return f"manifest.{run_stamp(run_date)}{scope}.json"
 
 
+def replaced_lines(spark: SparkSession, catalog: Catalog, query: str,
+                   files: list[tuple[int, int]], since) -> DataFrame:
+    """(file_id, line_no, line) of one operation's files from a replacement query.
+
+    ``files`` is (file_id, tenant_id). A query that names ``:tenant_id`` runs once
+    for each tenant. One that does not must return a column ``tenant_id``; it runs
+    once for all, and each tenant's file gets its rows without that column. Lines
+    keep the query's order.
+    """
+    if ":tenant_id" in query:
+        results = [(run_feed_query(spark, catalog, query, tenant, since)
+                    .select(F.lit(file_id).alias("file_id"), "*"), [file_id])
+                   for file_id, tenant in files]
+    else:
+        ids = F.broadcast(spark.createDataFrame(files, "file_id int, tenant_id int"))
+        numbered = (run_feed_query(spark, catalog, query, None, since)
+                    .withColumn("file_order", F.monotonically_increasing_id())
+                    .join(ids, "tenant_id").drop("tenant_id"))
+        results = [(numbered.select("file_id", *[c for c in numbered.columns if c != "file_id"]),
+                    [file_id for file_id, _ in files])]
+    parts = []
+    for result, file_ids in results:
+        own = "file_order" in result.columns
+        place = F.col("file_order") if own else F.monotonically_increasing_id()
+        columns = [name for name in result.columns[1:] if name != "file_order"]
+        parts.append(result.select("file_id", (place + 1).alias("place"),
+                                   csv_line(*columns).alias("line")))
+        parts.append(spark.createDataFrame([(n, 0, ",".join(columns)) for n in file_ids],
+                                           "file_id int, place bigint, line string"))
+    lines = reduce(DataFrame.unionByName, parts)
+    order = Window.partitionBy("file_id").orderBy("place")
+    return lines.select("file_id", F.row_number().over(order).alias("line_no"), "line")
+
+
 def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_dir: str,
                     tenant_id: int | None = None, deliver: bool = True,
-                    policy: StatusPolicy = DEFAULT_POLICY) -> SyncResult:
+                    policy: StatusPolicy = DEFAULT_POLICY,
+                    queries: dict[str, str] | None = None) -> SyncResult:
     """Run the sync for all valid tenants, or for one, and write its files.
 
     The tenant list is bounded by the settings file, so it is collected to
     plan the file names; the feeds themselves never leave the executors.
-    ``since`` loses its time of day. Settings entries and identifiers that the
-    run passes over are written beside the feed files, before the manifest.
+    ``since`` loses its time of day. ``queries`` replaces the feed of an operation
+    ('ADD' or 'DELETE') by the result of a query text (see ``plans.custom``),
+    whatever its columns. Settings entries and identifiers that a run for all
+    tenants passes over are written beside the feed files, before the manifest.
     """
-    out = out_dir.rstrip("/")
+    out, queries = out_dir.rstrip("/"), queries or {}
     start = to_datetime(since)
     since = dt.datetime(start.year, start.month, start.day)
     tenants = load_tenants(catalog.member_settings)
@@ -168,31 +210,12 @@ def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_
             .select("tenant_id", "operation", "file_name", "destination_path",
                     "has_credentials", "remote_dir").collect())
     info.sort(key=lambda r: (r.tenant_id, r.operation))
-    seen: dict[str, int] = {}
-    for r in info:
-        seen[r.file_name] = seen.get(r.file_name, 0) + 1
+    seen = Counter(r.file_name for r in info)
     clashes = sorted(name for name, n in seen.items() if n > 1)
     if clashes:
         raise DuplicateFileName(", ".join(clashes[:5]))
-    plan = [(i, r.tenant_id, r.operation) for i, r in enumerate(info)]
-    plan_df = spark.createDataFrame(plan, "file_id int, tenant_id int, operation string")
-    tenant_ids = sorted({r.tenant_id for r in info})
-    lines_path = scratch_path(spark, "feed-lines")
-    if plan:
-        inputs = FeedInputs(catalog, since, tenant_ids, policy)
-        inputs.persist_rollup()
-        try:
-            feeds = sync_feeds(catalog, since, inputs=inputs)
-            feed_lines(feeds, F.broadcast(plan_df)).write.parquet(lines_path)
-        finally:
-            inputs.release()
-        lines = spark.read.parquet(lines_path)
-        counts = {r.file_id: r.n - 1 for r in
-                  lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-        write_named_text_files(spark, lines, {i: info[i].file_name for i, *_ in plan}, out)
-    else:
-        lines = spark.createDataFrame([], "file_id int, line_no int, line string")
-        counts = {}
+    lines, counts = _run_lines(spark, catalog, since, info, queries, policy)
+    write_named_text_files(spark, lines, {i: r.file_name for i, r in enumerate(info)}, out)
     manifest_rows = []
     for i, r in enumerate(info):
         row_count = counts.get(i, 0)
@@ -211,7 +234,8 @@ def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_
     if manifest_rows:
         # With no enabled feed (no valid tenant, or an unknown one) nothing
         # is written at all.
-        _write_rejects(spark, catalog, out, f"rejects.{run_stamp(run_date)}.json")
+        if tenant_id is None:
+            _write_rejects(spark, catalog, out, run_stamp(run_date))
         _write_manifest(spark, manifest_rows, out, manifest_file_name(run_date, tenant_id))
     named = lines.join(F.broadcast(spark.createDataFrame(
         [(i, r.file_name) for i, r in enumerate(info)], "file_id int, file_name string")),
@@ -219,6 +243,35 @@ def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_
     return SyncResult(manifest, named, f"{out}/{manifest_file_name(run_date, tenant_id)}")
 
 
+def _run_lines(spark: SparkSession, catalog: Catalog, since, info: list, queries: dict[str, str],
+               policy: StatusPolicy) -> tuple[DataFrame, dict[int, int]]:
+    """(file_id, line_no, line) of every file, stored once, and each file's row count."""
+    if not info:
+        return spark.createDataFrame([], "file_id int, line_no int, line string"), {}
+    parts = []
+    standard = [(i, r.tenant_id, r.operation) for i, r in enumerate(info)
+                if r.operation not in queries]
+    for operation, query in queries.items():
+        files = [(i, r.tenant_id) for i, r in enumerate(info) if r.operation == operation]
+        if files:
+            parts.append(replaced_lines(spark, catalog, query, files, since))
+    inputs = FeedInputs(catalog, since, sorted({tenant for _, tenant, _ in standard}), policy)
+    path = scratch_path(spark, "feed-lines")
+    inputs.persist_rollup()
+    try:
+        if standard:
+            feeds = sync_feeds(catalog, since, inputs=inputs,
+                               operations={operation for *_, operation in standard})
+            plan = spark.createDataFrame(standard, "file_id int, tenant_id int, operation string")
+            parts.append(feed_lines(feeds, F.broadcast(plan)))
+        reduce(DataFrame.unionByName, parts).write.parquet(path)
+    finally:
+        inputs.release()
+    lines = spark.read.parquet(path)
+    counts = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    return lines, {r.file_id: r.n - 1 for r in counts}
+
+
 MANIFEST_FIELDS = ["tenant_id", "operation", "file_name", "destination_path", "row_count",
                    "status"]
 
@@ -233,14 +286,23 @@ def reject_report(settings: DataFrame, control_numbers: DataFrame) -> DataFrame:
     return rejected_settings(settings).unionByName(numbers)
 
 
-def _write_rejects(spark: SparkSession, catalog: Catalog, out_dir: str, name: str) -> None:
-    """One JSON object per reject; the report holds no credentials."""
+def _write_rejects(spark: SparkSession, catalog: Catalog, out_dir: str, stamp: str) -> None:
+    """One JSON object per reject; the report holds no credentials.
+
+    Rejects grow with the catalog, so they are dealt to ``REJECT_FILES`` files by a
+    hash. A rerun replaces each of them.
+    """
     rejects = reject_report(catalog.member_settings, catalog.bib_control_numbers)
     fields = rejects.columns
-    lines = rejects.select(F.lit(0).alias("file_id"),
-                           F.row_number().over(Window.orderBy(*fields)).alias("line_no"),
-                           F.to_json(F.struct(*fields)).alias("line"))
-    write_named_text_files(spark, lines, {0: name}, out_dir)
+    number = F.pmod(F.xxhash64(*fields), F.lit(REJECT_FILES)).cast("int")
+    order = Window.partitionBy("file_id").orderBy("line")
+    lines = rejects.select(number.alias("file_id"), F.to_json(F.struct(*fields)).alias("line"))
+    # A blank first line keeps each file present; JSON readers pass over it.
+    every = spark.range(REJECT_FILES).select(F.col("id").cast("int").alias("file_id"),
+                                             F.lit("").alias("line"))
+    write_named_text_files(
+        spark, lines.unionByName(every).withColumn("line_no", F.row_number().over(order)),
+        {n: f"rejects.{stamp}.{n}.json" for n in range(REJECT_FILES)}, out_dir)
 
 
 def _write_manifest(spark: SparkSession, rows: list[tuple], out_dir: str, name: str) -> None:

@@ -15,8 +15,8 @@ from shelfsync.sources.catalog import SchemaMismatch, read_table
 
 def test_run_writes_rejects_without_credentials(spark, out_dir):
     sync.consortium_sync(spark, golden_catalog(spark), SINCE, RUN_DATE, out_dir)
-    text = next(Path(out_dir).glob("rejects.*.json")).read_text()
-    rows = [json.loads(line) for line in text.splitlines()]
+    text = "".join(path.read_text() for path in Path(out_dir).glob("rejects.*.json"))
+    rows = [json.loads(line) for line in text.splitlines() if line]
     assert {(r["kind"], r["key"]) for r in rows} == {("tenant", "40"), ("identifier", "17")}
     assert "p40" not in text and "u40" not in text
 
