@@ -577,10 +577,38 @@ def loss_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return models.loss_risk_scores(_scoped(spark, root), _history(spark, root), RUN_DATE)
 
 
+def loss_risk_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Loss risks as scored at the start of 2024, beside what the year brought."""
+    return models.loss_risk_evaluation(_scoped(spark, root), _history(spark, root),
+                                       "2024-01-01", "2025-01-01")
+
+
+def loss_risk_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How well those scores rank lost copies, beside ranking the newest highest."""
+    return models.loss_risk_accuracy(loss_risk_model_evaluation(spark, root), _scoped(spark, root))
+
+
+def _delete_volumes(spark: SparkSession, root: str) -> DataFrame:
+    return models.delete_volumes(_scoped(spark, root), _rollup(spark, root), _history(spark, root),
+                                 _numbers(spark, root))
+
+
 def withdrawal_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly DELETE volume per member for the three months after the run."""
-    activity = models.monthly_deletion_activity(_scoped(spark, root), _history(spark, root))
-    return models.withdrawal_forecast(activity, dt.date(2024, 12, 1))
+    """DELETE rows to expect per member in each of the three months after the run."""
+    return models.withdrawal_forecast(_delete_volumes(spark, root),
+                                      sources.read_table(spark, root, "org_units"), "2024-12-01")
+
+
+def withdrawal_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly DELETE rows of 2024 beside forecasts that saw only earlier months."""
+    return models.forecast_backtest(_delete_volumes(spark, root),
+                                    sources.read_table(spark, root, "org_units"),
+                                    "2024-01-01", "2024-12-01")
+
+
+def withdrawal_forecast_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Total absolute error of those forecasts, and of repeating the month before."""
+    return models.forecast_errors(withdrawal_forecast_backtest(spark, root))
 
 
 # ---- feed risks and the since-free feed form -----------------------------------------

@@ -19,18 +19,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfsync.model import (DEFAULT_POLICY, Catalog, StatusPolicy, default_since,
-                             run_stamp, to_datetime)
-from shelfsync.operators.feeds import ADD, DELETE, FeedInputs, sync_feeds
+from shelfsync.model import (DEFAULT_POLICY, Catalog, StatusPolicy, date_lit, default_since,
+                             run_stamp, to_datetime, ts_lit)
+from shelfsync.operators.feeds import ADD, DELETE, FeedInputs, feed_horizons, sync_feeds
 from shelfsync.operators.identifiers import invalid_identifiers
 from shelfsync.plans.custom import run_feed_query
-from shelfsync.session import scratch_path
+from shelfsync.session import reliable_checkpoint, scratch_path
 from shelfsync.sources.files import (STAGING_PREFIX, FileSystem, csv_line,
                                      write_named_text_files)
 from shelfsync.sources.settings import load_tenants, present, rejected_settings
 
 FEED_HEADER = "LSN,OCLC_Number"
 FILE_SUFFIX = {ADD: "NewOCLCRecords.csv", DELETE: "DeleteOCLCRecords.csv"}
+# A feed that was never delivered starts here.
+FIRST_LOAD = dt.datetime(2005, 1, 1)
 # Files that the rejects of a run are spread over.
 REJECT_FILES = 4
 MANIFEST_SCHEMA = ("tenant_id int, operation string, file_name string, "
@@ -190,14 +192,16 @@ def replaced_lines(spark: SparkSession, catalog: Catalog, query: str,
 def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_dir: str,
                     tenant_id: int | None = None, deliver: bool = True,
                     policy: StatusPolicy = DEFAULT_POLICY,
-                    queries: dict[str, str] | None = None) -> SyncResult:
+                    queries: dict[str, str] | None = None,
+                    feeds: DataFrame | None = None) -> SyncResult:
     """Run the sync for all valid tenants, or for one, and write its files.
 
     The tenant list is bounded by the settings file, so it is collected to
     plan the file names; the feeds themselves never leave the executors.
     ``since`` loses its time of day. ``queries`` replaces the feed of an operation
     ('ADD' or 'DELETE') by the result of a query text (see ``plans.custom``),
-    whatever its columns. Settings entries and identifiers that a run for all
+    whatever its columns; ``feeds`` (tenant_id, operation, oclc_number) replaces the
+    standard feeds by rows computed elsewhere. Settings entries and identifiers that a run for all
     tenants passes over are written beside the feed files, before the manifest.
     """
     out, queries = out_dir.rstrip("/"), queries or {}
@@ -214,7 +218,7 @@ def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_
     clashes = sorted(name for name, n in seen.items() if n > 1)
     if clashes:
         raise DuplicateFileName(", ".join(clashes[:5]))
-    lines, counts = _run_lines(spark, catalog, since, info, queries, policy)
+    lines, counts = _run_lines(spark, catalog, since, info, queries, feeds, policy)
     write_named_text_files(spark, lines, {i: r.file_name for i, r in enumerate(info)}, out)
     manifest_rows = []
     for i, r in enumerate(info):
@@ -244,7 +248,7 @@ def consortium_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_
 
 
 def _run_lines(spark: SparkSession, catalog: Catalog, since, info: list, queries: dict[str, str],
-               policy: StatusPolicy) -> tuple[DataFrame, dict[int, int]]:
+               feeds: DataFrame | None, policy: StatusPolicy) -> tuple[DataFrame, dict[int, int]]:
     """(file_id, line_no, line) of every file, stored once, and each file's row count."""
     if not info:
         return spark.createDataFrame([], "file_id int, line_no int, line string"), {}
@@ -260,8 +264,9 @@ def _run_lines(spark: SparkSession, catalog: Catalog, since, info: list, queries
     inputs.persist_rollup()
     try:
         if standard:
-            feeds = sync_feeds(catalog, since, inputs=inputs,
-                               operations={operation for *_, operation in standard})
+            if feeds is None:
+                feeds = sync_feeds(catalog, since, inputs=inputs,
+                                   operations={operation for *_, operation in standard})
             plan = spark.createDataFrame(standard, "file_id int, tenant_id int, operation string")
             parts.append(feed_lines(feeds, F.broadcast(plan)))
         reduce(DataFrame.unionByName, parts).write.parquet(path)
@@ -336,6 +341,42 @@ def scheduled_sync(spark: SparkSession, catalog: Catalog, run_at, out_dir: str,
     return result, since
 
 
+def catch_up_dates(operations: DataFrame, deliveries: DataFrame, run_date) -> DataFrame:
+    """(tenant_id, operation, since_at): how far back each feed file must reach.
+
+    ``deliveries`` logs (tenant_id, operation, run_date) of files that reached the
+    shared catalog. A feed goes on where its latest delivered run before this one
+    ended, one day before that run's date; without one it is a first full load.
+    """
+    latest = (deliveries.filter(F.col("run_date") < date_lit(run_date))
+              .groupBy("tenant_id", "operation").agg(F.max("run_date").alias("delivered")))
+    since = F.date_sub("delivered", 1).cast("timestamp_ntz")
+    return (operations.select("tenant_id", "operation")
+            .join(latest, ["tenant_id", "operation"], "left")
+            .select("tenant_id", "operation", F.coalesce(since, ts_lit(FIRST_LOAD)).alias("since_at")))
+
+
+def catch_up_sync(spark: SparkSession, catalog: Catalog, deliveries: DataFrame, run_date,
+                  out_dir: str, policy: StatusPolicy = DEFAULT_POLICY) -> SyncResult:
+    """One run in which every feed file reaches back to that feed's last delivery.
+
+    All dates are answered from one pass (see ``operators.feeds.feed_horizons``).
+    The manifest also has each row's ``since_at``.
+    """
+    dates = reliable_checkpoint(catch_up_dates(
+        tenant_operations(load_tenants(catalog.member_settings)), deliveries, run_date))
+    earliest = dates.agg(F.min("since_at")).first()[0] or to_datetime(run_date)
+    # The dates are as few as the feed files.
+    due = (feed_horizons(catalog, earliest, policy=policy)
+           .join(F.broadcast(dates), ["tenant_id", "operation"])
+           .filter(F.col("horizon") >= F.col("since_at"))
+           .select("tenant_id", "operation", "oclc_number"))
+    result = consortium_sync(spark, catalog, earliest, run_date, out_dir, policy=policy, feeds=due)
+    manifest = result.manifest.join(dates, ["tenant_id", "operation"]).select(
+        "tenant_id", "operation", "since_at", "file_name", "destination_path", "row_count", "status")
+    return replace(result, manifest=manifest)
+
+
 def resume_sync(spark: SparkSession, catalog: Catalog, since, run_date, out_dir: str,
                 policy: StatusPolicy = DEFAULT_POLICY) -> SyncResult:
     """Finish a stopped run: its feed files, rejects and manifest end complete.

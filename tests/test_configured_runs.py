@@ -1,5 +1,6 @@
 """Runs from a settings file with replaced feeds, and verification of written files."""
 
+import datetime as dt
 import json
 from pathlib import Path
 
@@ -100,3 +101,25 @@ def test_every_verdict(spark, tmp_path):
     assert {r.file_name: (r.expected_rows, r.found_rows, r.verdict) for r in found} == expected
     assert len(found) == len(expected)
     assert {p.name: (p.read_bytes(), p.stat().st_mtime_ns) for p in tmp_path.iterdir()} == before
+
+
+def test_catching_up_equals_a_run_for_each_date(spark, tmp_path):
+    catalog = golden_catalog(spark)
+    log = [(10, "ADD", dt.date(2024, 3, 11)), (10, "ADD", dt.date(2024, 3, 2)),
+           (10, "ADD", dt.date(2024, 3, 12)), (10, "DELETE", dt.date(2024, 3, 12)),
+           (20, "ADD", dt.date(2024, 3, 9)), (20, "ADD", dt.date(2024, 3, 9)), (77, "ADD", dt.date(2024, 1, 1))]
+    deliveries = spark.createDataFrame(log, "tenant_id int, operation string, run_date date")
+    result = sync.catch_up_sync(spark, catalog, deliveries, RUN_DATE, str(tmp_path / "caught-up"))
+    rows = {(r.tenant_id, r.operation): r for r in result.manifest.collect()}
+    since = {(10, "ADD"): dt.datetime(2024, 3, 10), (20, "ADD"): dt.datetime(2024, 3, 8)}
+    assert {key: r.since_at for key, r in rows.items()} == {
+        key: since.get(key, dt.datetime(2005, 1, 1)) for key in rows} and len(rows) == 5
+    for date in sorted({r.since_at for r in rows.values()}):
+        folder = tmp_path / str(date.date())
+        plain = sync.consortium_sync(spark, catalog, date, RUN_DATE, str(folder)).manifest.collect()
+        for row in plain:
+            caught = rows[row.tenant_id, row.operation]
+            if caught.since_at == date:
+                assert row == caught[:2] + caught[3:]
+                assert (folder / row.file_name).read_bytes() == \
+                    (tmp_path / "caught-up" / row.file_name).read_bytes()
