@@ -92,6 +92,57 @@ def test_repeated_passages_stay_once(docs):
     assert ["".join(passages.sentences(text)) for text in odd] == odd
 
 
+def plain_removal(texts):
+    """Texts without repeated runs, by comparing all runs of all texts as strings."""
+    places, parts = {}, [passages.sentences(text) for text in texts]
+    for doc, own in enumerate(parts):
+        _, found = passages.runs(own)
+        for number, (at, end) in enumerate(found):
+            told = " ".join(" ".join("".join(own[at:end]).split()).split())
+            places.setdefault(told, []).append((doc, number, at, end))
+    covered = [set() for _ in texts]
+    for first, *later in places.values():
+        for doc, _, at, end in later:
+            covered[doc].update(range(max(at, first[3]) if doc == first[0] else at, end))
+    return ["".join(part for n, part in enumerate(own) if n not in gone)
+            for own, gone in zip(parts, covered)]
+
+
+def test_removal_equals_comparing_all_runs(spark):
+    pick = random.Random(7)
+    lines = [sentence(n, pick.randrange(1, 14)) + " " for n in range(60)]
+    texts = []
+    for _ in range(60):
+        own = [pick.choice(lines) for _ in range(pick.randrange(12))]
+        at = pick.randrange(40)
+        texts.append("".join(own + lines[at:at + pick.randrange(12)] + own[:pick.randrange(6)]))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    cut = dict(passages.remove_repeated_passages(table).select("doc_id", "text").collect())
+    expected = plain_removal(texts)
+    assert [cut[n] for n in range(60)] == expected and expected != texts
+
+
+def test_passages_go_to_their_last_sentence(spark):
+    tail = " Yes. No. Maybe so. Go. "
+    passage = text_of(1, 2, 3, 4, 5, 6) + tail
+    chinese = "".join(chr(0x4e00 + n * 37 % 5000) + ("。" if n % 9 == 8 else "") for n in range(180))
+    rows = [(1, text_of(10, 11) + " " + passage + text_of(12, 13), "kept"),
+            (2, text_of(20, 21) + " " + passage + text_of(22, 23), "kept"),
+            (3, "The same again and again. " * 40, "kept"), (4, chinese, "kept"),
+            (5, "前言。" + chinese, "kept"), (6, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, id_key string")
+    docs = docs.withColumns({"_id": F.lit("own"), "row_key": F.lit("own")})
+    made = passages.remove_repeated_passages(docs)
+    assert made.columns == [*docs.columns, "removed_runs"]
+    found = {r.doc_id: r for r in made.collect()}
+    assert found[1].text == rows[0][1] and found[4].text == chinese
+    assert found[2].text == text_of(20, 21) + " " + text_of(22, 23)
+    assert found[3].text == "The same again and again. " * 4
+    assert found[5].text == "前言。" and found[6].text is None
+    assert {(r._id, r.row_key) for r in found.values()} == {("own", "own")}
+    assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
+
+
 def test_mix_meets_targets(spark):
     rows = [(n, "word " * (n % 50 + 1), None, "abc"[n % 10 // 4], None) for n in range(3000)]
     rows += [(-1, None, None, None, None)] * 2
