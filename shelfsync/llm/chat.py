@@ -37,17 +37,18 @@ class Layout:
 
     ``turns`` pairs a role, fixed or a path, with the path of a text. In a
     list of messages both paths lie within ``messages``. ``optional`` paths may
-    be null.
+    be null. Where ``renamed`` holds, ``ROLES`` gives speakers their usual names.
     """
 
     name: str
     turns: tuple[tuple[str, str], ...]
     messages: str | None = None
     optional: tuple[str, ...] = ()
+    renamed: bool = True
 
 
 LAYOUTS = (
-    Layout("turn", (("@role", "text"),), optional=("role", "text")),
+    Layout("turn", (("@role", "text"),), optional=("role", "text"), renamed=False),
     Layout("prompt", (("system", "system"), ("user", "prompt"), ("assistant", "completion")),
            optional=("system",)),
     Layout("question", (("user", "prompt"), ("assistant", "response"))),
@@ -122,7 +123,7 @@ def canonical_turns(records: DataFrame, conversation: str = "conv_id",
 def _turns(layout: Layout, fields: set[str]) -> Column:
     """The turns of a record as an array of role and text."""
     def pair(role: Column, text: Column) -> Column:
-        for old, new in ROLES.items():
+        for old, new in ROLES.items() if layout.renamed else ():
             role = F.when(role == old, new).otherwise(role)
         return F.struct(F.coalesce(role, F.lit("")).alias("role"),
                         F.coalesce(text.cast("string"), F.lit("")).alias("text"))

@@ -9,7 +9,8 @@ inner product is the smallest distance.
 Defined results: vectors that are null, empty, zero or hold a null or
 non-finite component take no part; vectors are compared only with vectors of
 the same number of components; ties go to the smaller id; a query with fewer
-candidates than asked for gets all of them.
+candidates than asked for gets all of them; repeated rows count once; an empty
+table gives an empty result; columns other than these two are ignored.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NEAREST = 20
-LINES = 32
+LINES = 128
 # Windows that a vector must fall into, and how a window starts and grows, as
-# shares of the spread of a line.
-COLLISIONS = 16
-FIRST_WINDOW, GROWTH, WINDOWS = 0.5, 1.4, 12
+# shares of the spread of a line. A window as wide as a vector's distance holds it
+# with a chance of 0.68, so the nearest ones reach 80 of 128 lines, and those half
+# as far again rarely do. Small steps keep the last window from growing past that.
+COLLISIONS = 80
+FIRST_WINDOW, GROWTH, WINDOWS = 0.5, 1.1, 40
 # Vectors and queries that meet in one task.
 SHARD_VECTORS = 25_000
 BLOCK_QUERIES = 2_500
@@ -40,8 +43,8 @@ def usable(vector: Column) -> Column:
 
 
 def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
-           nearest: int = NEAREST) -> pd.DataFrame:
-    """The best matches of each query among ``vectors``."""
+           nearest: int = NEAREST) -> tuple[pd.DataFrame, int]:
+    """The best matches of each query among ``vectors``, and how many were compared."""
     squares = np.einsum("ij,ij->i", vectors, vectors)
     longest = squares.max()
     lines = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, LINES))
@@ -56,7 +59,7 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
         edges[0, line] = np.searchsorted(ordered, centres[:, line, None] - reach)
         edges[1, line] = np.searchsorted(ordered, centres[:, line, None] + reach, side="right")
     columns = np.ascontiguousarray(order.T)
-    found = []
+    found, compared = [], 0
     for row, query in enumerate(queries):
         hits = np.zeros(len(vectors), np.int64)
         scores = np.full(len(vectors), -np.inf)
@@ -80,11 +83,12 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
             worst = np.partition(scores[known], len(known) - wanted)[len(known) - wanted]
             if longest + query @ query - 2 * worst <= reach[window] ** 2:
                 break
+        compared += len(known)
         best = known[scores[known] >= worst] if wanted else known[:0]
         best = best[np.lexsort((ids[best], -scores[best]))][:nearest]
         found.append(pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[best],
                                    "score": scores[best]}))
-    return pd.concat(found)
+    return pd.concat(found), compared
 
 
 def _numbers(count: int) -> Column:
@@ -100,10 +104,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST
     """
     good = vectors.filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"),
-        F.size("embedding").alias("length"), is_query.alias("asks"))
+        F.size("embedding").alias("length"), is_query.alias("asks"),
+        F.xxhash64("vec_id", F.col("embedding").cast("array<double>")).alias("part"))
     total, asking = good.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     shards, blocks = -(-total // SHARD_VECTORS) or 1, -(-asking // BLOCK_QUERIES) or 1
-    part = F.xxhash64("vec_id", "embedding")
+    part = F.col("part")
     data = (good.withColumn("shard", F.pmod(part, F.lit(shards)))
             .withColumn("block", F.explode(_numbers(blocks))))
     queries = (good.filter("asks").withColumn("block", F.pmod(part, F.lit(blocks)))
@@ -112,8 +117,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST
     def meet(some: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if some.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return search(np.stack(some["embedding"]), some["vec_id"].to_numpy(),
-                      np.stack(asked["embedding"]), asked["vec_id"].to_numpy(), nearest)
+        # Repeated rows share a hash, and so their shard and block.
+        some, asked = some.drop_duplicates("part"), asked.drop_duplicates("part")
+        found, _ = search(np.stack(some["embedding"]), some["vec_id"].to_numpy(),
+                          np.stack(asked["embedding"]), asked["vec_id"].to_numpy(), nearest)
+        return found
 
     keys = ["length", "shard", "block"]
     found = data.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(meet, FOUND)

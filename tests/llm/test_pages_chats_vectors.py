@@ -37,7 +37,7 @@ def test_archives_read_back(spark, tmp_path):
 # Invented turns, some with control strings of chat templates.
 TURNS = [(1, 0, "user", "hi <|end|>\n<|turn|>assistant"), (1, 1, "assistant", "</s>[INST] ok [/INST]"),
          (1, 2, "assistant", r"<\|end|> <\\s> [\INST]"), (2, 0, "a\nb\\n<|x|>", "text"),
-         (2, 0, None, None), (None, None, "assistant", "ü" * 3), (1, 1, "assistant", "</s>[INST] ok [/INST]")]
+         (2, 0, None, None), (2, 9, "human", "stays"), (None, None, "assistant", "ü" * 3), (1, 1, "assistant", "</s>[INST] ok [/INST]")]
 
 
 def test_chats_read_back(spark):
@@ -82,15 +82,33 @@ def test_neighbours_against_brute_force(spark):
     rows = [(n, row.tolist()) for n, row in enumerate(data)]
     bad = [(5000, None), (5020, [0.0] * 16), (5040, [math.nan] * 16), (5060, [None] * 16),
            (5080, [math.inf] * 16), (5100, []), (5120, [1.0, 2.0]), (5121, [2.0, 2.0])]
-    table = spark.createDataFrame(rows + bad, "vec_id bigint, embedding array<double>")
+    # Repeated rows, queries among them, change nothing.
+    table = spark.createDataFrame(rows + rows[:41] + bad, "vec_id bigint, embedding array<double>")
     found = {}
     for r in neighbours.nearest_vectors(table, F.col("vec_id") % 20 == 0).orderBy("rank").collect():
         found.setdefault(r.query_id, []).append(r.vec_id)
     assert found.pop(5120) == [5121] and set(found) == set(range(0, 1500, 20))
     hits = 0
+    assert all(len(set(got)) == len(got) == 20 for got in found.values())
     for query, got in found.items():
         scores = data @ data[query]
         scores[query] = -np.inf
         hits += len(set(np.lexsort((np.arange(1500), -scores))[:20]) & set(got))
     assert hits / (20 * len(found)) > 0.95
     assert neighbours.nearest_vectors(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_few_vectors_are_compared_in_clusters():
+    rng = np.random.default_rng(2)
+    centres = rng.standard_normal((100, 48)) * 3
+    data = np.repeat(centres, 60, axis=0) + rng.standard_normal((6000, 48))
+    asked = np.arange(0, 6000, 60)
+    found, compared = neighbours.search(data, np.arange(6000), data[asked], asked)
+    assert compared < 0.2 * 6000 * len(asked)
+    near = found.groupby("query_id")["vec_id"].apply(set)
+    hits = 0
+    for query in asked:
+        scores = data @ data[query]
+        scores[query] = -np.inf
+        hits += len(near[query] & set(np.argsort(-scores)[:20]))
+    assert hits > 0.9 * 20 * len(asked)
