@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NEAREST = 20
-LINES = 128
+LINES = 32
 # Windows that a vector must fall into, and how a window starts and grows, as
 # shares of the spread of a line. A window as wide as a vector's distance holds it
-# with a chance of 0.68, so the nearest ones reach 80 of 128 lines, and those half
-# as far again rarely do. Small steps keep the last window from growing past that.
-COLLISIONS = 80
+# with a chance of 0.68, so the nearest ones reach 19 of 32 lines, and those twice
+# as far away rarely do. Small steps keep the last window from growing past that.
+COLLISIONS = 19
 FIRST_WINDOW, GROWTH, WINDOWS = 0.5, 1.1, 40
 # Vectors and queries that meet in one task.
 SHARD_VECTORS = 25_000
@@ -49,7 +49,7 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
     longest = squares.max()
     lines = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, LINES))
     places = vectors @ lines[:-1] + np.sqrt(longest - squares)[:, None] * lines[-1]
-    order = np.argsort(places, axis=0, kind="stable").astype(np.int32)
+    order = np.argsort(places, axis=0, kind="stable")
     centres = queries @ lines[:-1]
     reach = places.std(axis=0).mean() * FIRST_WINDOW * GROWTH ** np.arange(WINDOWS)
     reach[-1] = np.inf
@@ -64,8 +64,10 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
         hits = np.zeros(len(vectors), np.int64)
         scores = np.full(len(vectors), -np.inf)
         own = ids == query_ids[row]
+        waiting = ~own
         wanted = min(nearest, len(ids) - int(own.sum()))
         low = high = edges[0, :, row, 0]
+        known = np.empty(0, np.int64)
         for window in range(WINDOWS):
             wider_low, wider_high = edges[0, :, row, window], edges[1, :, row, window]
             fresh = np.concatenate([part for line in range(LINES) for part in (
@@ -73,9 +75,10 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
                 columns[line, high[line]:wider_high[line]])])
             low, high = wider_low, wider_high
             hits += np.bincount(fresh, minlength=len(vectors))
-            check = np.flatnonzero((hits >= COLLISIONS) & (scores == -np.inf) & ~own)
+            check = np.flatnonzero((hits >= COLLISIONS) & waiting)
+            waiting[check] = False
             scores[check] = np.einsum("ij,j->i", vectors[check], query)
-            known = np.flatnonzero(scores > -np.inf)
+            known = np.concatenate([known, check])
             if len(known) < wanted:
                 continue
             if not wanted:
