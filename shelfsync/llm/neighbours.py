@@ -27,7 +27,7 @@ LINES = 32
 # with a chance of 0.68, so the nearest ones reach 19 of 32 lines, and those twice
 # as far away rarely do. Small steps keep the last window from growing past that.
 COLLISIONS = 19
-FIRST_WINDOW, GROWTH, WINDOWS = 0.5, 1.1, 40
+FIRST_WINDOW, GROWTH, WINDOWS = 0.5, 1.15, 20
 # Vectors and queries that meet in one task.
 SHARD_VECTORS = 25_000
 BLOCK_QUERIES = 2_500
@@ -62,13 +62,12 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
     found, compared = [], 0
     for row, query in enumerate(queries):
         hits = np.zeros(len(vectors), np.int64)
-        scores = np.full(len(vectors), -np.inf)
-        own = ids == query_ids[row]
-        waiting = ~own
-        wanted = min(nearest, len(ids) - int(own.sum()))
+        waiting = ids != query_ids[row]
+        wanted = min(nearest, int(waiting.sum()))
+        # The best so far, with all that tie with the last of them.
+        best, scores = np.empty(0, np.int64), np.empty(0)
         low = high = edges[0, :, row, 0]
-        known = np.empty(0, np.int64)
-        for window in range(WINDOWS):
+        for window in range(WINDOWS if wanted else 0):
             wider_low, wider_high = edges[0, :, row, window], edges[1, :, row, window]
             fresh = np.concatenate([part for line in range(LINES) for part in (
                 columns[line, wider_low[line]:low[line]],
@@ -77,21 +76,20 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
             hits += np.bincount(fresh, minlength=len(vectors))
             check = np.flatnonzero((hits >= COLLISIONS) & waiting)
             waiting[check] = False
-            scores[check] = np.einsum("ij,j->i", vectors[check], query)
-            known = np.concatenate([known, check])
-            if len(known) < wanted:
+            compared += len(check)
+            best = np.concatenate([best, check])
+            scores = np.concatenate([scores, np.einsum("ij,j->i", vectors[check], query)])
+            if len(best) < wanted:
                 continue
-            if not wanted:
-                break
-            worst = np.partition(scores[known], len(known) - wanted)[len(known) - wanted]
+            worst = np.partition(scores, len(scores) - wanted)[len(scores) - wanted]
+            best, scores = best[scores >= worst], scores[scores >= worst]
             if longest + query @ query - 2 * worst <= reach[window] ** 2:
                 break
-        compared += len(known)
-        best = known[scores[known] >= worst] if wanted else known[:0]
-        best = best[np.lexsort((ids[best], -scores[best]))][:nearest]
-        found.append(pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[best],
-                                   "score": scores[best]}))
-    return pd.concat(found), compared
+        order_of_best = np.lexsort((ids[best], -scores))[:nearest]
+        found.append((np.full(len(order_of_best), query_ids[row]), ids[best[order_of_best]],
+                      scores[order_of_best]))
+    columns_found = (np.concatenate(part) for part in zip(*found))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns_found))), compared
 
 
 def _numbers(count: int) -> Column:
