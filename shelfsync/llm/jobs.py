@@ -38,7 +38,7 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     vocabulary = bpe.share_vocabulary(
         docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), SPLIT_PATTERN)
-    decoded = bpe.decode(bpe.encode(docs, vocabulary).drop("text"), vocabulary)
+    decoded = bpe.round_trip(docs, vocabulary)
     return decoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
