@@ -8,7 +8,9 @@ functions on arrays within a row; nothing is shuffled.
 
 Defined results: a null or blank text has an empty sketch; two empty sketches
 are alike (1), an empty and a filled one are not (0); equal texts have equal
-sketches; a word of more than ``WORD_CHARS`` characters counts as several.
+sketches. In stretches of more than ``WORD_CHARS`` characters without a space,
+as in Chinese, a word begins at every character, so that an inserted character
+changes only the runs around it.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 RUN_WORDS = 3
 BUCKETS_LOG2 = 5
 WORD_CHARS = 16
+# A whole word, or the next characters of a long stretch, of which one is passed.
+_WORD = rf"(?<!\S)\S{{1,{WORD_CHARS}}}(?!\S)"
+WORDS = rf"(?=({_WORD}|\S{{1,4}}))(?:{_WORD}|\S)"
 # Low bits of a packed value that hold the place in the text.
 _PLACE_BITS = 28
 _PLACE = (1 << _PLACE_BITS) - 1
@@ -58,7 +63,7 @@ def with_sketch(docs: DataFrame, text: str, name: str) -> DataFrame:
         (i == 0) | (_bucket(F.get(F.col(least), i - 1)) != _bucket(x)), _pair(F.col(least), x, i)))
     steps = {
         words: F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")),
-                                    F.lit(rf"\S{{1,{WORD_CHARS}}}"), F.lit(0)),
+                                    F.lit(WORDS), F.lit(1)),
         runs: F.sort_array(F.transform(words, lambda w, i: _packed(
             F.xxhash64(w, *[F.get(F.col(words), i + k) for k in range(1, RUN_WORDS)]), i))),
         repeats: F.filter(runs, lambda x, i: same(runs, x, i)),

@@ -1,9 +1,9 @@
 """Sharded WARC archives of crawled pages, written and read back.
 
-Records are sorted by page id and dealt to shards of about equal size. Every
-shard rolls its files by compressed size, and files get their final names only
-when all are complete; a manifest then lists them. The same pages always give
-the same files, however often a task runs.
+Records are sorted by page id and dealt to shards of about equal size, however
+the ids are spread. Every shard rolls its files by compressed size, and files
+get their final names only when all are complete; a manifest then lists them.
+The same pages always give the same files, however often a task runs.
 
 Of pages with equal payloads the one with the largest id keeps the payload in
 a response record; the others become revisit records that refer to it.
@@ -27,15 +27,16 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsync.llm.rows import range_of, range_starts
 from shelfsync.session import reliable_checkpoint
 
-# Payload bytes of a shard, and the most shards a run makes.
+# Payload bytes of a shard; more where a run would make over MAX_SHARDS.
 SHARD_BYTES = 32 << 20
 MAX_SHARDS = 10_000
-# Compressed bytes after which a file is closed.
-FILE_BYTES = 1 << 30
-# Ranges of page ids whose sizes are measured to cut shards.
-RANGES = 4_096
+# Compressed bytes after which a file is closed; more for payloads of over
+# MAX_FILES times as much. 100 TB give files of 1 GB.
+FILE_BYTES = 4 << 20
+MAX_FILES = 100_000
 # Payload bytes from which equal payloads are stored once.
 LEAST_REVISIT_BYTES = 0
 DATE = "1970-01-01T00:00:00Z"
@@ -71,28 +72,29 @@ def record(page_id: int | None, copy: int, url: str | None, payload: bytes,
                          6, mtime=0)
 
 
-def _shards(pages: DataFrame) -> tuple[Column, dict[int, int]]:
-    """The range of a page id, and the shard of each range that holds pages.
+def _shards(digests: DataFrame, wanted: int) -> tuple[list[Column], list[tuple]]:
+    """Columns that name the range of a record, and (range, part, shard) of each.
 
-    Ids are cut into at most ``RANGES`` equal ranges, and neighbouring ranges
-    share a shard until it is full.
+    Neighbouring ranges of ids share a shard until it is full. One id that
+    fills a shard alone, such as null, is dealt on by the start of the digest.
     """
-    low, high, total = pages.agg(F.min("page_id"), F.max("page_id"), F.sum("size")).first()
-    low, width = low or 0, ((high or 0) - (low or 0)) // RANGES + 1
-    number = F.coalesce(F.floor((F.col("page_id") - low) / width), F.lit(0))
-    wanted = max(SHARD_BYTES, (total or 0) // MAX_SHARDS)
-    filled, shards, last = 0, {}, -1
-    for row in sorted(pages.groupBy(number.alias("range")).agg(F.sum("size")).collect()):
+    number = range_of(F.col("page_id"), range_starts(digests, "page_id", F.col("size"),
+                                                     wanted // 2))
+    full = [row[0] for row in digests.groupBy(number).agg(F.sum("size").alias("held"))
+            .filter(F.col("held") > wanted).collect()]
+    part = F.when(number.isin(full), F.substring("digest", 1, 3)).otherwise("")
+    filled, shards, last = 0, [], -1
+    for *at, size in sorted(digests.groupBy(number, part).agg(F.sum("size")).collect()):
         if filled >= wanted or last < 0:
             filled, last = 0, last + 1
-        shards[row[0]] = last
-        filled += row[1]
-    return number, shards
+        shards.append((*at, last))
+        filled += size
+    return [number.alias("range"), part.alias("part")], shards
 
 
 def write_archives(pages: DataFrame, folder: str,
                    least_revisit_bytes: int = LEAST_REVISIT_BYTES,
-                   file_bytes: int = FILE_BYTES) -> DataFrame:
+                   file_bytes: int = FILE_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write ``pages`` (page_id, url, html) below ``folder``; returns the manifest.
 
     ``folder`` must be new and visible to every executor. A payload is
@@ -104,9 +106,10 @@ def write_archives(pages: DataFrame, folder: str,
     digests = pages.select("page_id", F.sha1(payload.cast("binary")).alias("digest"),
                            F.octet_length(payload).cast("bigint").alias("size"))
     digests = reliable_checkpoint(digests)
-    number, shards = _shards(digests)
-    shard_of = pages.sparkSession.createDataFrame(
-        [(key, shard) for key, shard in shards.items()], "range bigint, shard int")
+    total = digests.agg(F.sum("size")).first()[0] or 0
+    file_bytes = max(file_bytes, total // MAX_FILES)
+    place, shards = _shards(digests, max(shard_bytes, total // MAX_SHARDS))
+    shard_of = pages.sparkSession.createDataFrame(shards, "range int, part string, shard int")
     repeated = (digests.filter(F.col("size") >= least_revisit_bytes).groupBy("digest")
                 .agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages"))
                 .filter("pages > 1").drop("pages"))
@@ -154,8 +157,9 @@ def write_archives(pages: DataFrame, folder: str,
         yield pd.DataFrame(done, columns=["file", "temporary", "records", "bytes"])
 
     written = reliable_checkpoint(
-        rows.withColumn("range", number).join(F.broadcast(shard_of), "range").drop("range")
-        .repartitionById(max(shards.values(), default=0) + 1, "shard")
+        rows.select("*", *place).join(F.broadcast(shard_of), ["range", "part"])
+        .drop("range", "part")
+        .repartitionById(shards[-1][-1] + 1 if shards else 1, "shard")
         .sortWithinPartitions("page_id", "digest", "kind").mapInPandas(write, MANIFEST))
     return _commit(written, folder, temporary)
 

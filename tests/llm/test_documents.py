@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.llm import bpe, edit_sketch, language, mixing, passages, simhash, toxicity
 from shelfsync.llm.jobs import SPLIT_PATTERN
+from shelfsync.llm.rows import range_of, range_starts
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, score string"
 WORDS = "river stone cloud lamp green paper window silver bridge garden winter pencil".split()
@@ -298,6 +299,33 @@ def plain_sketch(text):
     return runs
 
 
+def test_an_insertion_changes_little_without_spaces(spark):
+    pick = random.Random(5)
+    # Invented text without spaces, in Latin and in Chinese characters.
+    for letters in ("abcdefghijklmnopqrstuvwxyz", [chr(0x4E00 + n) for n in range(3000)]):
+        long = "".join(pick.choice(letters) for _ in range(700))
+        other = "".join(pick.choice(letters) for _ in range(700))
+        rows = spark.createDataFrame([(long, letters[0] + long), (long, other)],
+                                     "a string, b string")
+        made = edit_sketch.with_sketch(edit_sketch.with_sketch(rows, "a", "x"), "b", "y")
+        near = {r.b: r[1] for r in made.select(
+            "b", edit_sketch.likeness(F.col("x"), F.col("y"))).collect()}
+        assert near[letters[0] + long] > 0.8 and near[other] < 0.2
+
+
+def test_ranges_of_clumped_ids_are_even(spark):
+    ids = [None] * 9 + [-2**62, 2**62] + list(range(5000, 5400)) + [10**12 + 7 * n for n in range(90)]
+    rows = spark.createDataFrame([(n,) for n in ids], "id bigint")
+    starts = range_starts(rows, "id", F.lit(1), 40)
+    found = rows.groupBy(range_of(F.col("id"), starts).alias("at")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("id"), F.max("id")).orderBy("at").collect()
+    assert found[0][0] == 0 and found[0].n == 9 and all(r.n <= 40 for r in found)
+    assert all(a[3] < b[2] for a, b in zip(found[1:], found[2:])) and len(starts) < 100
+    repeated = rows.filter("id = 5000").unionAll(rows.filter("id = 5000"))
+    assert range_starts(repeated, "id", F.lit(1), 1) == [5000]
+    assert range_starts(rows.limit(0), "id", F.lit(1), 1) == [0]
+
+
 def test_sketches_notice_order_and_repeats(spark):
     line = text_of(1, 2, 3, 4, 5, 6, 7, 8)
     moved = text_of(5, 6, 7, 8, 1, 2, 3, 4)

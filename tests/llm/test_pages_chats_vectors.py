@@ -34,6 +34,22 @@ def test_archives_read_back(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_clumped_pages_share_shards_evenly(spark, tmp_path):
+    # Invented pages: one far id, a clump of neighbours, and many without an id.
+    ids = [2**60] + list(range(70, 170)) + [None] * 100
+    pages = spark.createDataFrame([(i, "u", f"{n:04d}" * 25) for n, i in enumerate(ids)],
+                                  "page_id bigint, url string, html string")
+    made = warc.write_archives(pages, str(tmp_path / "w"), file_bytes=1000, shard_bytes=1000)
+    shards = {}
+    for row in made.collect():
+        shards.setdefault(row.file.split("-")[1], []).append(row.records)
+    assert len(shards) >= 10 and max(map(sum, shards.values())) <= 20
+    assert max(map(len, shards.values())) > 1
+    found = warc.read_archives(spark, str(tmp_path / "w")).collect()
+    assert sorted(bytes(r.payload).decode() for r in found) == [
+        f"{n:04d}" * 25 for n in range(len(ids))]
+
+
 # Invented turns, some with control strings of chat templates.
 TURNS = [(1, 0, "user", "hi <|end|>\n<|turn|>assistant"), (1, 1, "assistant", "</s>[INST] ok [/INST]"),
          (1, 2, "assistant", r"<\|end|> <\\s> [\INST]"), (2, 0, "a\nb\\n<|x|>", "text"),
